@@ -1,7 +1,8 @@
-"""Column expressions for cell text: trimming, null-like tokens, amounts and title case.
+"""SQL expressions for cell text: trimming, null-like tokens, amounts and title case.
 
-All of them are built-in Spark expressions, so they stay inside whole-stage code
-generation on the charge-row path.
+Helpers take the SQL text of an input expression (a column name, ``cells[3]``, a lambda
+variable) and return SQL text, so a whole cleaning projection is parsed by Spark in one
+call and stays inside whole-stage generated code. :func:`col` turns text into a Column.
 """
 
 from __future__ import annotations
@@ -12,10 +13,9 @@ from pyspark.sql import functions as F
 from chargegrid.schemas import NA_TOKENS, NULL_WORDS
 
 # Whitespace as Python's str.isspace() sees it: Unicode White_Space plus the four
-# information separators U+001C..U+001F.
+# information separators U+001C..U+001F. WS is a regex class body, WS_CHARS the characters.
 WS = "\\s\\x{1C}-\\x{1F}"
 BOM = "\ufeff"
-# The same whitespace as a list of characters, for btrim (no regular expression needed).
 WS_CHARS = (
     "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
     + "".join(chr(c) for c in range(0x2000, 0x200B))
@@ -23,65 +23,88 @@ WS_CHARS = (
 )
 
 
-def strip_ws(c: Column) -> Column:
-    """Remove leading and trailing whitespace (Unicode, including no-break spaces)."""
-    return F.btrim(c, F.lit(WS_CHARS))
+def lit(s: str) -> str:
+    """A Spark SQL string literal for any Python string."""
+    out = []
+    for ch in s:
+        if ch == "\\":
+            out.append("\\\\")
+        elif ch == "'":
+            out.append("\\'")
+        elif 32 <= ord(ch) < 127:
+            out.append(ch)
+        else:
+            out.append("\\u%04x" % ord(ch))
+    return "'" + "".join(out) + "'"
 
 
-def strip_text(c: Column) -> Column:
-    """Remove every byte-order mark, then surrounding whitespace."""
-    return F.btrim(F.replace(c, F.lit(BOM), F.lit("")), F.lit(WS_CHARS))
+def ident(name: str) -> str:
+    """A quoted column name."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def col(sql: str) -> Column:
+    return F.expr(sql)
+
+
+def in_list(values) -> str:
+    return ", ".join(lit(v) for v in values)
 
 
-def is_blank(c: Column) -> Column:
-    """True when NULL or only whitespace."""
-    return c.isNull() | ~c.rlike(f"(?U)[^{WS}]")
+_WS_LIT = lit(WS_CHARS)
+_NA_LIST = in_list(NA_TOKENS)
+_NULL_WORDS = in_list(["", *NULL_WORDS])
+
+
+def strip_ws(x: str) -> str:
+    """Remove leading and trailing whitespace (Unicode, including no-break spaces)."""
+    return f"btrim({x}, {_WS_LIT})"
+
+
+def strip_text(x: str) -> str:
+    """Remove every byte-order mark, then surrounding whitespace."""
+    return f"btrim(replace({x}, {lit(BOM)}, ''), {_WS_LIT})"
 
 
-def normalize_cell(c: Column) -> Column:
+def normalize_cell(x: str) -> str:
     """NULL for null-like text, otherwise the trimmed text.
 
     A value equal (with case, before trimming) to one of the NA tokens is NULL; else it is
     trimmed of whitespace and BOMs and is NULL when empty or 'nan' / 'none' in any case.
-    The input is referenced once per branch so that nested uses stay small in generated code.
     """
-    trimmed = strip_text(c)
-    null_like = c.isin(*NA_TOKENS) | (trimmed == "") | F.lower(trimmed).isin(*NULL_WORDS)
-    return F.when(null_like, F.lit(None).cast("string")).otherwise(trimmed)
+    t = strip_text(x)
+    return f"(CASE WHEN {x} IN ({_NA_LIST}) THEN NULL WHEN lower({t}) IN ({_NULL_WORDS}) THEN NULL ELSE {t} END)"
 
 
-def is_nulllike(c: Column) -> Column:
+def is_nulllike(x: str) -> str:
     """True for a non-NULL value that :func:`normalize_cell` turns into NULL."""
-    return c.isNotNull() & normalize_cell(c).isNull()
+    return f"({x} IS NOT NULL AND {normalize_cell(x)} IS NULL)"
 
 
-def scrub(c: Column) -> Column:
+def scrub(x: str) -> str:
     """Delete every ',' and '%'; nothing else changes."""
-    return F.translate(c, ",%", "")
+    return f"translate({x}, ',%', '')"
 
 
-def clean_amount(c: Column) -> Column:
+def clean_amount(x: str) -> str:
     """Amount text: normalized, without ',' and '%', normalized again (so a lone '%' is NULL)."""
-    return normalize_cell(scrub(normalize_cell(c)))
+    return normalize_cell(scrub(normalize_cell(x)))
 
 
-def title_case(c: Column) -> Column:
+def title_case(x: str) -> str:
     """Python-style title case: upper-case a letter that starts the text or follows a
     non-letter (digits included), lower-case the other letters."""
-    chars = F.split(c, "")
-    return F.array_join(
-        F.transform(
-            chars,
-            lambda ch, i: F.when(
-                (i == 0) | ~F.get(chars, i - 1).rlike("^\\p{L}$"), F.upper(ch)
-            ).otherwise(F.lower(ch)),
-        ),
-        "",
+    chars = f"split({x}, '')"
+    letter = lit("^\\p{L}$")
+    return (
+        f"array_join(transform({chars}, (ch, i) -> CASE WHEN i = 0 OR NOT coalesce(get({chars}, i - 1) RLIKE "
+        f"{letter}, false) THEN upper(ch) ELSE lower(ch) END), '')"
     )
 
 
-def decimal_text(c: Column) -> Column:
+def decimal_text(x: str) -> str:
     """Amount text as a number: surrounding whitespace, '$' and ',' removed, kept only when it
     then reads as digits with an optional fraction; otherwise NULL."""
-    s = F.translate(strip_ws(c), "$,", "")
-    return F.when(s.rlike("^[0-9]+(\\.[0-9]+)?$"), s.cast("double"))
+    s = f"translate({strip_ws(x)}, '$,', '')"
+    pattern = lit("^[0-9]+(\\.[0-9]+)?$")
+    return f"(CASE WHEN {s} RLIKE {pattern} THEN CAST({s} AS DOUBLE) END)"

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.functions.text import clean_amount, normalize_cell, scrub
+from chargegrid.functions.text import clean_amount, ident, normalize_cell, scrub
 from chargegrid.schemas import AMOUNT_COLUMNS, CHARGE_COLUMNS, PRICE_COLUMNS, WATCHLIST_CODES
 
 
 def normalize_cells(charges: DataFrame) -> DataFrame:
     """Trim every cell and turn null-like text into NULL."""
-    return charges.select(*[normalize_cell(F.col(c)).alias(c) for c in CHARGE_COLUMNS])
+    return charges.select(*[F.expr(normalize_cell(ident(c))).alias(c) for c in CHARGE_COLUMNS])
 
 
 def clean_numeric(normalized: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def clean_numeric(normalized: DataFrame) -> DataFrame:
     them again (so a lone '%' is NULL)."""
     return normalized.select(
         *[
-            (normalize_cell(scrub(F.col(c))) if c in AMOUNT_COLUMNS else F.col(c)).alias(c)
+            (F.expr(normalize_cell(scrub(ident(c)))) if c in AMOUNT_COLUMNS else F.col(c)).alias(c)
             for c in CHARGE_COLUMNS
         ]
     )
@@ -33,7 +33,7 @@ def clean_charges(charges: DataFrame) -> DataFrame:
     """normalize_cells then clean_numeric in one projection."""
     return charges.select(
         *[
-            (clean_amount(F.col(c)) if c in AMOUNT_COLUMNS else normalize_cell(F.col(c))).alias(c)
+            F.expr(clean_amount(ident(c)) if c in AMOUNT_COLUMNS else normalize_cell(ident(c))).alias(c)
             for c in CHARGE_COLUMNS
         ]
     )
@@ -41,7 +41,7 @@ def clean_charges(charges: DataFrame) -> DataFrame:
 
 def scrub_values(charges: DataFrame) -> DataFrame:
     """Delete every ',' and '%' in every column; nothing else changes."""
-    return charges.select(*[scrub(F.col(c)).alias(c) for c in charges.columns])
+    return charges.select(*[F.expr(scrub(ident(c))).alias(c) for c in charges.columns])
 
 
 def conform(df: DataFrame, source_file: str | None = None) -> DataFrame:

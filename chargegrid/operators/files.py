@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.functions.text import WS, strip_ws
+from chargegrid.functions.text import WS, lit, strip_ws
 from chargegrid.schemas import VALIDATION_META_KEYS, VALIDATION_TABULAR_HINTS
 from chargegrid.sources.price_files import file_name, name_matches
 
@@ -70,33 +70,35 @@ def file_heads(records: DataFrame, files: DataFrame, glob: str = "*.csv") -> Dat
     )
 
 
-def _token_hits(cells: Column, vocab: list[str]) -> Column:
-    toks = F.array_distinct(
-        F.filter(F.transform(cells, lambda c: F.lower(strip_ws(c))), lambda t: t.isNotNull() & (t != ""))
-    )
-    return F.coalesce(F.size(F.array_intersect(toks, F.array(*[F.lit(v) for v in vocab]))), F.lit(0))
+def _token_hits(cells: str, vocab: list[str]) -> str:
+    """Number of distinct trimmed, lower-cased non-empty cells found in ``vocab``."""
+    toks = f"array_distinct(filter(transform({cells}, c -> lower({strip_ws('c')})), t -> t IS NOT NULL AND t != ''))"
+    words = ", ".join(lit(v) for v in vocab)
+    return f"coalesce(size(array_intersect({toks}, array({words}))), 0)"
 
 
-def header_like(cells: Column) -> Column:
+def header_like(cells: str) -> str:
     """2+ cells, none over 200 characters after trimming, at least max(1, n // 2) holding a
     letter or '_', fewer than n / 2 made only of digits and '.-+'."""
-    clean = F.transform(cells, lambda c: strip_ws(F.coalesce(c, F.lit(""))))
-    n = F.size(clean)
-    alpha = F.size(F.filter(clean, lambda c: c.rlike("[\\p{L}_]")))
-    numeric = F.size(F.filter(clean, lambda c: c.rlike("(?U)^[\\d.+\\-]+$")))
-    long_cell = F.exists(clean, lambda c: F.length(c) > 200)
-    return F.coalesce(
-        (n >= 2) & ~long_cell & (alpha >= F.greatest(F.lit(1), F.floor(n / 2))) & (numeric < n * 0.5),
-        F.lit(False),
+    trimmed = strip_ws("coalesce(c, '')")
+    clean = f"transform({cells}, c -> {trimmed})"
+    n = f"size({cells})"
+    alpha = f"size(filter({clean}, c -> c RLIKE {lit('[\\p{L}_]')}))"
+    numeric = f"size(filter({clean}, c -> c RLIKE {lit('(?U)^[\\d.+\\-]+$')}))"
+    long_cell = f"exists({clean}, c -> length(c) > 200)"
+    return (
+        f"coalesce({n} >= 2 AND NOT {long_cell} AND {alpha} >= greatest(1, floor({n} / 2)) "
+        f"AND {numeric} < {n} * 0.5, false)"
     )
 
 
-def metadata_like(cells: Column, header_width: Column) -> Column:
+def metadata_like(cells: str, header_width: str) -> str:
     """At most one cell, a width far from the header's, or a cell over 200 characters."""
-    n = F.size(cells)
-    long_cell = F.exists(cells, lambda c: F.length(strip_ws(F.coalesce(c, F.lit("")))) > 200)
-    far = (header_width >= 2) & (F.abs(n - header_width) >= F.greatest(F.lit(1), F.floor(header_width / 2)))
-    return F.coalesce((n <= 1) | far | long_cell, F.lit(False))
+    n = f"size({cells})"
+    trimmed = strip_ws("coalesce(c, '')")
+    long_cell = f"exists({cells}, c -> length({trimmed}) > 200)"
+    far = f"({header_width} >= 2 AND abs({n} - {header_width}) >= greatest(1, floor({header_width} / 2)))"
+    return f"coalesce({n} <= 1 OR {far} OR {long_cell}, false)"
 
 
 def validate(heads: DataFrame) -> DataFrame:
@@ -106,10 +108,10 @@ def validate(heads: DataFrame) -> DataFrame:
     tabular hints: accept; 3. a third record that is not header-like: reject; 4. accept when
     the first record is metadata-like, else reject.
     """
-    meta_hits = F.when(F.col("r0").isNotNull(), _token_hits(F.col("r0"), VALIDATION_META_KEYS)).otherwise(0)
-    hint_hits = F.when(F.col("r2").isNotNull(), _token_hits(F.col("r2"), VALIDATION_TABULAR_HINTS)).otherwise(0)
-    hdr_like = F.when(F.col("r2").isNotNull(), header_like(F.col("r2"))).otherwise(F.lit(False))
-    meta_like = metadata_like(F.col("r0"), F.size(F.col("r2")))
+    meta_hits = F.expr(f"CASE WHEN r0 IS NOT NULL THEN {_token_hits('r0', VALIDATION_META_KEYS)} ELSE 0 END")
+    hint_hits = F.expr(f"CASE WHEN r2 IS NOT NULL THEN {_token_hits('r2', VALIDATION_TABULAR_HINTS)} ELSE 0 END")
+    hdr_like = F.expr(f"CASE WHEN r2 IS NOT NULL THEN {header_like('r2')} ELSE false END")
+    meta_like = F.expr(metadata_like("r0", "size(r2)"))
     reason = (
         F.when(F.col("records") < 3, F.lit(REASON_TOO_FEW))
         .when((F.col("meta_hits") >= 3) & (F.col("hint_hits") >= 2), F.lit(None).cast("string"))

@@ -33,7 +33,7 @@ def header_cells(records: DataFrame, no_col: str, header_no) -> DataFrame:
 
 def loader_names(cells: DataFrame) -> DataFrame:
     """(path, pos, name) in the loader's grammar; dropped (notes) columns have no row."""
-    named = cells.select("path", "pos", N.loader_header_name(F.col("raw")).alias("name"))
+    named = cells.select("path", "pos", F.expr(N.loader_header_name("raw")).alias("name"))
     return named.filter(F.col("name").isNotNull())
 
 
@@ -43,17 +43,18 @@ def standardize_headers(records: DataFrame) -> DataFrame:
     return (
         cells.groupBy("raw")
         .agg(F.count_distinct("path").alias("files"))
-        .select("raw", N.loader_header_name(F.col("raw")).alias("name"), "files")
+        .select("raw", F.expr(N.loader_header_name("raw")).alias("name"), "files")
     )
 
 
-def _cell_score():
-    name = N.loader_header_name(F.col("raw"))
-    base = F.substring_index(name, " : ", 1)
-    s = F.when(base.isin(*HEADER_EXPECTED_KEYS), 2).otherwise(0) + F.when(
-        N.is_indexed_code_column(name), 2
-    ).otherwise(0)
-    return F.when(name.isNull(), 0).otherwise(s)
+def _cell_score() -> str:
+    """Score SQL of a cell whose loader name is in column ``name``."""
+    expected = ", ".join(f"'{k}'" for k in HEADER_EXPECTED_KEYS)
+    return (
+        "CASE WHEN name IS NULL THEN 0 ELSE "
+        f"(CASE WHEN substring_index(name, ' : ', 1) IN ({expected}) THEN 2 ELSE 0 END) + "
+        f"(CASE WHEN {N.is_indexed_code_column('name')} THEN 2 ELSE 0 END) END"
+    )
 
 
 def detect_header_row(records: DataFrame, listing: DataFrame, no_col: str = "record_no") -> DataFrame:
@@ -62,7 +63,8 @@ def detect_header_row(records: DataFrame, listing: DataFrame, no_col: str = "rec
     cand = records.filter(F.col(no_col).isin(0, 2)).select(
         "path", F.col(no_col).alias("rec"), F.posexplode_outer("cells").alias("pos", "raw")
     )
-    scored = cand.withColumn("s", _cell_score())
+    named = cand.select("path", "rec", F.expr(N.loader_header_name("raw")).alias("name"))
+    scored = named.select("path", "rec", F.expr(_cell_score()).alias("s"))
     per = scored.groupBy("path").agg(
         F.sum(F.when(F.col("rec") == 0, F.col("s"))).alias("s0"),
         F.sum(F.when(F.col("rec") == 2, F.col("s"))).alias("s2"),
@@ -81,7 +83,7 @@ def detect_header_row(records: DataFrame, listing: DataFrame, no_col: str = "rec
 def detect_code_families(names: DataFrame) -> DataFrame:
     """(path, code_index, code_pos, type_pos) for each indexed code family, leftmost columns."""
     idx = names.select(
-        "path", "pos", N.code_index(F.col("name")).alias("ci"), N.type_index(F.col("name")).alias("ti")
+        "path", "pos", F.expr(N.code_index("name")).alias("ci"), F.expr(N.type_index("name")).alias("ti")
     ).filter(F.col("ci").isNotNull() | F.col("ti").isNotNull())
     return (
         idx.withColumn("code_index", F.coalesce("ci", "ti"))
@@ -97,7 +99,7 @@ def detect_code_families(names: DataFrame) -> DataFrame:
 def payer_columns(names: DataFrame) -> DataFrame:
     """(path, pos, label, measure, occurrence): payer-scoped columns, numbered per repeat."""
     cols = names.select(
-        "path", "pos", N.payer_label(F.col("name")).alias("label"), N.payer_measure(F.col("name")).alias("measure")
+        "path", "pos", F.expr(N.payer_label("name")).alias("label"), F.expr(N.payer_measure("name")).alias("measure")
     ).filter(F.col("label").isNotNull())
     w = Window.partitionBy("path", "label", "measure").orderBy("pos")
     return cols.withColumn("occurrence", F.row_number().over(w))
@@ -120,7 +122,7 @@ def slug_headers(kept: DataFrame) -> DataFrame:
     repeats within a file suffixed '__2', '__3', ..."""
     hdr = kept.filter(F.col("path").rlike(TEXT_EXTENSIONS_RE))
     cells = header_cells(hdr, "kept_no", 2)
-    base = cells.select("path", "pos", N.slug_base(F.col("raw")).alias("base"))
+    base = cells.select("path", "pos", F.expr(N.slug_base("raw")).alias("base"))
     w = Window.partitionBy("path", "base").orderBy("pos")
     k = F.row_number().over(w)
     return base.select(
@@ -243,5 +245,5 @@ def canonicalize_meta_keys(kept: DataFrame) -> DataFrame:
         F.col("raw").isNotNull()
     )
     agg = keys.groupBy("raw").agg(F.count_distinct("path").alias("files"))
-    tok = N.meta_key_token(F.col("raw"))
-    return agg.select("raw", tok.alias("token"), N.meta_field(tok).alias("field"), "files")
+    tokens = agg.select("raw", F.expr(N.meta_key_token("raw")).alias("token"), "files")
+    return tokens.select("raw", "token", F.expr(N.meta_field("token")).alias("field"), "files")

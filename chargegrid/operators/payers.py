@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chargegrid.functions.names import payer_key
 from chargegrid.functions.similarity import best_payer_udf
-from chargegrid.functions.text import title_case
+from chargegrid.functions.text import ident, title_case
 from chargegrid.operators.reshape import MAX_DICTIONARY_ROWS
 from chargegrid.schemas import CHARGE_COLUMNS
 
@@ -32,7 +32,7 @@ def normalize_payer(charges: DataFrame, column: str = "payer_name") -> DataFrame
     """(payer_name, payer_key) for each distinct name, NULL included."""
     require_column(charges, column)
     names = charges.select(F.col(column).alias("payer_name")).distinct()
-    return names.select("payer_name", payer_key(F.col("payer_name")).alias("payer_key"))
+    return names.select("payer_name", F.expr(payer_key("payer_name")).alias("payer_key"))
 
 
 def distinct_values(df: DataFrame, column: str = "payer_name") -> DataFrame:
@@ -43,14 +43,14 @@ def distinct_values(df: DataFrame, column: str = "payer_name") -> DataFrame:
 
 def rule_keys(rules: DataFrame) -> DataFrame:
     """(rule_key, rule_match): rules keyed by their normalized alias; the highest ord wins."""
-    keyed = rules.select(payer_key(F.col("alias")).alias("rule_key"), "ord", "canonical_name")
+    keyed = rules.select(F.expr(payer_key("alias")).alias("rule_key"), "ord", "canonical_name")
     return keyed.groupBy("rule_key").agg(F.max_by("canonical_name", "ord").alias("rule_match"))
 
 
 def canonical_keys(canonical: DataFrame, name_col: str = "name", ord_col: str = "ord") -> list[tuple[str, str]]:
     """[(key, display name)] in tie-break order. Names that normalize alike keep the lowest
     position and the highest position's name. The list is a bounded dictionary."""
-    keyed = canonical.select(payer_key(F.col(name_col)).alias("key"), F.col(ord_col).alias("ord"), F.col(name_col).alias("name"))
+    keyed = canonical.select(F.expr(payer_key(ident(name_col))).alias("key"), F.col(ord_col).alias("ord"), F.col(name_col).alias("name"))
     merged = keyed.groupBy("key").agg(F.min("ord").alias("place"), F.max_by("name", "ord").alias("name"))
     rows = merged.orderBy("place").limit(MAX_DICTIONARY_ROWS + 1).collect()
     if len(rows) > MAX_DICTIONARY_ROWS:
@@ -100,7 +100,7 @@ def name_mapping(charges: DataFrame, rules: DataFrame, canon: list[tuple[str, st
     names = charges.select(F.col(column).alias("payer_name")).distinct()
     if not include_null:
         names = names.filter(F.col("payer_name").isNotNull())
-    keyed = names.select("payer_name", payer_key(F.col("payer_name")).alias("payer_key"))
+    keyed = names.select("payer_name", F.expr(payer_key("payer_name")).alias("payer_key"))
     mapped = keyed.join(key_mapping(keyed, rules, canon, threshold), "payer_key", "left")
     return mapped.select(
         "payer_name",
@@ -114,7 +114,7 @@ def name_mapping(charges: DataFrame, rules: DataFrame, canon: list[tuple[str, st
 def match_payer_rules(charges: DataFrame, rules: DataFrame) -> DataFrame:
     """(payer_name, payer_match, 100) for distinct names whose key equals a rule key."""
     names = distinct_values(charges, "payer_name").withColumnRenamed("value", "payer_name")
-    keyed = names.select("payer_name", payer_key(F.col("payer_name")).alias("payer_key"))
+    keyed = names.select("payer_name", F.expr(payer_key("payer_name")).alias("payer_key"))
     hits = keyed.join(rule_keys(rules), keyed["payer_key"] == F.col("rule_key"))
     return hits.select("payer_name", F.col("rule_match").alias("payer_match"), F.lit(100).alias("match_score"))
 
@@ -122,7 +122,7 @@ def match_payer_rules(charges: DataFrame, rules: DataFrame) -> DataFrame:
 def match_payer_fuzzy(charges: DataFrame, rules: DataFrame, canon: list[tuple[str, str]], threshold: float = THRESHOLD) -> DataFrame:
     """(payer_name, payer_key, payer_match, match_score) for distinct names without a rule hit."""
     names = distinct_values(charges, "payer_name").withColumnRenamed("value", "payer_name")
-    keyed = names.select("payer_name", payer_key(F.col("payer_name")).alias("payer_key"))
+    keyed = names.select("payer_name", F.expr(payer_key("payer_name")).alias("payer_key"))
     unruled = keyed.join(rule_keys(rules), keyed["payer_key"] == F.col("rule_key"), "left_anti")
     fuzzy = fuzzy_key_matches(unruled, canon, threshold)
     out = unruled.join(fuzzy, "payer_key", "left")
@@ -205,11 +205,11 @@ def learn_canonical_payers(charges: DataFrame, k: int = LEARNED_CANONICAL_SIZE,
     """(rank, payer_key, rows, name): the k most frequent keys (ties by key), less the empty
     key, title-cased. Counting is a partial aggregation; the top k is a bounded take."""
     require_column(charges, column)
-    counts = charges.groupBy(payer_key(F.col(column)).alias("payer_key")).agg(F.count("*").alias("rows"))
+    counts = charges.groupBy(F.expr(payer_key(ident(column))).alias("payer_key")).agg(F.count("*").alias("rows"))
     top = counts.orderBy(F.desc("rows"), F.asc("payer_key")).limit(k)
     ranked = top.select(
         F.row_number().over(Window.orderBy(F.desc("rows"), F.asc("payer_key"))).cast("int").alias("rank"),
         "payer_key",
         "rows",
     )
-    return ranked.filter(F.col("payer_key") != "").select("rank", "payer_key", "rows", title_case(F.col("payer_key")).alias("name"))
+    return ranked.filter(F.col("payer_key") != "").select("rank", "payer_key", "rows", F.expr(title_case("payer_key")).alias("name"))

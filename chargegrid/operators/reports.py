@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chargegrid.functions.text import decimal_text, is_nulllike
+from chargegrid.functions.text import decimal_text, ident, is_nulllike
 from chargegrid.schemas import CHARGE_COLUMNS
 
 QUANTILE_ACCURACY = 10000
@@ -71,7 +71,7 @@ def missing_value_profile(charges: DataFrame) -> DataFrame:
     for c in CHARGE_COLUMNS:
         aggs += [
             F.count_if(F.col(c).isNull()).alias(f"{c}__null"),
-            F.count_if(is_nulllike(F.col(c))).alias(f"{c}__like"),
+            F.count_if(F.expr(is_nulllike(ident(c)))).alias(f"{c}__like"),
             F.count("*").alias(f"{c}__all"),
         ]
     wide = charges.agg(*aggs)
@@ -99,7 +99,7 @@ def negotiated_rates(standardized: DataFrame) -> DataFrame:
     """(code, payer_match, source_file, rate) for CPT rows with a matched payer and a
     negotiated dollar amount that reads as a number."""
     rated = standardized.select(
-        "code", "payer_match", "source_file", decimal_text(F.col("standard_charge_negotiated_dollar")).alias("rate"),
+        "code", "payer_match", "source_file", F.expr(decimal_text("standard_charge_negotiated_dollar")).alias("rate"),
         "code_type",
     )
     return rated.filter(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chargegrid.functions.names import meta_field, meta_key_token, split_label
-from chargegrid.functions.text import clean_amount, normalize_cell, strip_ws
+from chargegrid.functions.text import clean_amount, ident, in_list, normalize_cell, strip_ws
 from chargegrid.operators.files import repair_cells
 from chargegrid.operators.headers import detect_code_families, payer_columns
 from chargegrid.schemas import (
@@ -41,8 +41,8 @@ def bounded_values(df: DataFrame, column: str, limit: int = MAX_DICTIONARY_ROWS)
 def split_payer_plan(labels: DataFrame, prefixes: list[str], column: str = "label") -> DataFrame:
     """(label, payer, plan) for each distinct non-NULL label."""
     distinct = labels.select(F.col(column).alias("label")).filter(F.col("label").isNotNull()).distinct()
-    payer, plan = split_label(F.col("label"), prefixes)
-    return distinct.select("label", payer.alias("payer"), plan.alias("plan"))
+    payer, plan = split_label("label", prefixes)
+    return distinct.select("label", F.expr(payer).alias("payer"), F.expr(plan).alias("plan"))
 
 
 def build_layout(names: DataFrame, headers: DataFrame, prefixes: list[str]) -> DataFrame:
@@ -61,16 +61,11 @@ def build_layout(names: DataFrame, headers: DataFrame, prefixes: list[str]) -> D
     groups = cols.groupBy("path", "label", "occurrence").agg(
         *[F.min(F.when(F.col("measure") == m, F.col("pos"))).alias(m) for m in PAYER_MEASURES]
     )
-    payer, plan = split_label(F.col("label"), prefixes)
-    groups = groups.select(
+    payer, plan = split_label("label", prefixes)
+    measures = ", ".join(f"{ident(m)}" for m in PAYER_MEASURES)
+    groups = groups.selectExpr(
         "path",
-        F.struct(
-            F.col("label"),
-            F.col("occurrence"),
-            payer.alias("payer"),
-            plan.alias("plan"),
-            *[F.col(m).alias(m) for m in PAYER_MEASURES],
-        ).alias("g"),
+        f"struct(label, occurrence, {payer} AS payer, {plan} AS plan, {measures}) AS g",
     ).groupBy("path").agg(F.collect_list("g").alias("groups"))
     return headers.join(named, "path", "left").join(fam, "path", "left").join(groups, "path", "left")
 
@@ -84,87 +79,65 @@ def data_rows(kept: DataFrame, layout: DataFrame) -> DataFrame:
     )
 
 
-def _cell(pos: Column) -> Column:
-    return F.get(F.col("cells"), pos)
-
+RECORD_COLUMNS = [c for c in NAMED_COLUMNS if c not in ("code", "code_type", "payer_name", "plan_name", *PAYER_MEASURES)]
 
-def _get(cells: Column, pos: Column) -> Column:
-    return F.get(cells, pos)
 
+def _at(pos: str) -> str:
+    return f"get(cells, {pos})"
 
-RECORD_COLUMNS = [c for c in NAMED_COLUMNS if c not in ("code", "code_type", "payer_name", "plan_name", *PAYER_MEASURES)]
 
-
-def code_slots(rows: DataFrame) -> Column:
-    """Cleaned (code_index, code, code_type) per code family, or one slot read by name."""
-    cells = F.col("cells")
-    per_family = F.transform(
-        F.col("families"),
-        lambda f: F.struct(
-            f["code_index"].alias("code_index"),
-            normalize_cell(_get(cells, f["code_pos"])).alias("code"),
-            normalize_cell(_get(cells, f["type_pos"])).alias("code_type"),
-        ),
+def code_slots() -> str:
+    """SQL: cleaned (code_index, code, code_type) per code family, or one slot read by name."""
+    per_family = (
+        "transform(families, f -> named_struct('code_index', f.code_index, "
+        f"'code', {normalize_cell(_at('f.code_pos'))}, 'code_type', {normalize_cell(_at('f.type_pos'))}))"
     )
-    by_name = F.array(
-        F.struct(
-            F.lit(None).cast("int").alias("code_index"),
-            normalize_cell(_cell(F.col("pos_code"))).alias("code"),
-            normalize_cell(_cell(F.col("pos_code_type"))).alias("code_type"),
-        )
+    by_name = (
+        "array(named_struct('code_index', CAST(NULL AS INT), "
+        f"'code', {normalize_cell(_at('pos_code'))}, 'code_type', {normalize_cell(_at('pos_code_type'))}))"
     )
-    return F.when(F.size(F.col("families")) > 0, per_family).otherwise(by_name)
-
-
-def payer_slots() -> Column:
-    """Cleaned (label, payer_name, plan_name, measures) per payer group, or one slot read by
-    name when the file has no payer-scoped columns."""
-    cells = F.col("cells")
-
-    def measure(v: Column, m: str) -> Column:
-        v = normalize_cell(v)
-        return clean_amount(v) if m in AMOUNT_COLUMNS else v
-
-    per_group = F.transform(
-        F.col("groups"),
-        lambda g: F.struct(
-            g["label"].alias("label"),
-            normalize_cell(g["payer"]).alias("payer_name"),
-            normalize_cell(g["plan"]).alias("plan_name"),
-            *[measure(_get(cells, g[m]), m).alias(m) for m in PAYER_MEASURES],
-        ),
+    return f"CASE WHEN size(families) > 0 THEN {per_family} ELSE {by_name} END"
+
+
+def _measure(v: str, m: str) -> str:
+    return clean_amount(v) if m in AMOUNT_COLUMNS else normalize_cell(v)
+
+
+def payer_slots() -> str:
+    """SQL: cleaned (label, payer_name, plan_name, measures) per payer group, or one slot read
+    by name when the file has no payer-scoped columns."""
+    per_group = (
+        "transform(groups, g -> named_struct('label', g.label, "
+        f"'payer_name', {normalize_cell('g.payer')}, 'plan_name', {normalize_cell('g.plan')}, "
+        + ", ".join(f"'{m}', {_measure(_at(f'g.{m}'), m)}" for m in PAYER_MEASURES)
+        + "))"
     )
-    by_name = F.array(
-        F.struct(
-            F.lit(None).cast("string").alias("label"),
-            normalize_cell(_cell(F.col("pos_payer_name"))).alias("payer_name"),
-            normalize_cell(_cell(F.col("pos_plan_name"))).alias("plan_name"),
-            *[measure(_cell(F.col(f"pos_{m}")), m).alias(m) for m in PAYER_MEASURES],
-        )
+    by_name = (
+        "array(named_struct('label', CAST(NULL AS STRING), "
+        f"'payer_name', {normalize_cell(_at('pos_payer_name'))}, 'plan_name', {normalize_cell(_at('pos_plan_name'))}, "
+        + ", ".join(f"'{m}', {_measure(_at(f'pos_{m}'), m)}" for m in PAYER_MEASURES)
+        + "))"
     )
-    return F.when(F.size(F.col("groups")) > 0, per_group).otherwise(by_name)
+    return f"CASE WHEN size(groups) > 0 THEN {per_group} ELSE {by_name} END"
 
 
 def with_codes(rows: DataFrame) -> DataFrame:
     """One row per code family (or one row per record without families): code_index, code,
     code_type, cleaned. Cleaning happens inside the generator's input, once per slot."""
     keep = [c for c in rows.columns if c != "families"]
-    return rows.select(*keep, F.inline(code_slots(rows)))
+    return rows.select(*keep, F.inline(F.expr(code_slots())))
 
 
 def with_record_columns(rows: DataFrame) -> DataFrame:
     """Cleaned per-record charge columns (description, setting, gross, ...), once per record."""
-    cols = []
-    for c in RECORD_COLUMNS:
-        v = normalize_cell(_cell(F.col(f"pos_{c}")))
-        cols.append((clean_amount(v) if c in AMOUNT_COLUMNS else v).alias(c))
-    return rows.select(*rows.columns, *cols)
+    cols = [f"{_measure(_at(f'pos_{c}'), c)} AS {c}" for c in RECORD_COLUMNS]
+    return rows.selectExpr(*[ident(c) for c in rows.columns], *cols)
 
 
 def with_payers(rows: DataFrame) -> DataFrame:
     """One row per payer group (or one row per record without groups)."""
     keep = [c for c in rows.columns if c != "groups"]
-    return rows.select(*keep, F.inline(payer_slots()))
+    return rows.select(*keep, F.inline(F.expr(payer_slots())))
 
 
 def unpivot_codes(rows: DataFrame) -> DataFrame:
@@ -193,15 +166,13 @@ def unpivot_rows(rows: DataFrame, code_types: list[str] | None = None) -> DataFr
 
 
 def has_code() -> Column:
-    return F.col("code").isNotNull() | F.col("code_type").isNotNull()
+    return F.expr("code IS NOT NULL OR code_type IS NOT NULL")
 
 
 def priced_cpt(code_types: list[str] = ("CPT",)) -> Column:
     """Exact code-type test and at least one filled standard charge column."""
-    any_price = F.lit(False)
-    for c in PRICE_COLUMNS:
-        any_price = any_price | F.col(c).isNotNull()
-    return F.col("code_type").isin(*code_types) & any_price
+    any_price = " OR ".join(f"{ident(c)} IS NOT NULL" for c in PRICE_COLUMNS)
+    return F.expr(f"code_type IN ({in_list(code_types)}) AND ({any_price})")
 
 
 def charges_from_rows(rows: DataFrame, code_types: list[str] = ("CPT",), keep_path: bool = False) -> DataFrame:
@@ -214,10 +185,10 @@ def charges_from_rows(rows: DataFrame, code_types: list[str] = ("CPT",), keep_pa
 # ---------------------------------------------------------------- metadata
 
 
-def meta_value(c: Column) -> Column:
-    """Preamble value: NA tokens NULL, else trimmed, empty NULL."""
-    s = strip_ws(c)
-    return F.when(c.isNull() | c.isin(*NA_TOKENS) | (s == ""), F.lit(None).cast("string")).otherwise(s)
+def meta_value(x: str) -> str:
+    """Preamble value SQL: NA tokens NULL, else trimmed, empty NULL."""
+    t = strip_ws(x)
+    return f"(CASE WHEN {x} IN ({in_list(NA_TOKENS)}) OR {t} = '' THEN NULL ELSE {t} END)"
 
 
 def extract_metadata(heads: DataFrame) -> DataFrame:
@@ -226,12 +197,9 @@ def extract_metadata(heads: DataFrame) -> DataFrame:
     pairs = heads.filter((F.col("records") >= 2) & F.col("r0").isNotNull()).select(
         "path", F.posexplode("r0").alias("pos", "key"), "r1"
     )
-    pairs = pairs.filter(F.col("key").isNotNull()).select(
-        "path",
-        "pos",
-        meta_field(meta_key_token(F.col("key"))).alias("field"),
-        meta_value(F.get(F.col("r1"), F.col("pos"))).alias("value"),
-    ).filter(F.col("field").isNotNull())
+    pairs = pairs.filter(F.col("key").isNotNull()).selectExpr(
+        "path", "pos", f"{meta_key_token('key')} AS token", f"{meta_value('get(r1, pos)')} AS value"
+    ).selectExpr("path", "pos", f"{meta_field('token')} AS field", "value").filter(F.col("field").isNotNull())
     per = pairs.groupBy("path").agg(
         *[
             F.max_by(F.col("value"), F.when(F.col("field") == f, F.col("pos"))).alias(f)
