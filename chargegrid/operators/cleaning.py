@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargegrid.functions import duck
 from chargegrid.functions.text import clean_amount, ident, normalize_cell, scrub
 from chargegrid.schemas import AMOUNT_COLUMNS, CHARGE_COLUMNS, PRICE_COLUMNS, WATCHLIST_CODES
 
@@ -77,3 +78,24 @@ def select_codes(charges: DataFrame, codes: list[str] | None = WATCHLIST_CODES)
     if codes is None:
         return out
     return out.filter(F.col("code").isin(*codes))
+
+
+# DuckDB statements of the same results over the raw charges table ``loaded_charges``.
+NORMALIZED_CHARGES_SQL = (
+    "SELECT " + duck.charge_select({c: duck.normalize(c) for c in CHARGE_COLUMNS}) + " FROM loaded_charges"
+)
+CLEAN_NUMERIC_CHARGES_SQL = (
+    "SELECT " + duck.charge_select({c: duck.normalize(duck.scrub(c)) for c in AMOUNT_COLUMNS})
+    + f" FROM ({NORMALIZED_CHARGES_SQL}) n"
+)
+SCRUBBED_CHARGES_SQL = "SELECT " + duck.charge_select({c: duck.scrub(c) for c in CHARGE_COLUMNS}) + " FROM loaded_charges"
+CHARGES_WITH_CODE_SQL = f"SELECT * FROM ({NORMALIZED_CHARGES_SQL}) n WHERE code IS NOT NULL OR code_type IS NOT NULL"
+PRICED_CPT_CHARGES_SQL = (
+    f"SELECT * FROM ({CLEAN_NUMERIC_CHARGES_SQL}) c WHERE code_type = 'CPT' AND ("
+    + " OR ".join(f"{c} IS NOT NULL" for c in PRICE_COLUMNS) + ")"
+)
+WATCHLIST_ROWS_SQL = (
+    "SELECT description, code, code_type, payer_name FROM loaded_charges WHERE code IN ("
+    + ", ".join(duck.q(c) for c in WATCHLIST_CODES) + ")"
+)
+ALL_CHARGES_SQL = "SELECT " + duck.charge_select({}) + " FROM loaded_charges"

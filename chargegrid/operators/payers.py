@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from chargegrid.functions import duck
 from chargegrid.functions.names import payer_key
 from chargegrid.functions.similarity import best_payer_udf
 from chargegrid.functions.text import ident, title_case
@@ -213,3 +214,18 @@ def learn_canonical_payers(charges: DataFrame, k: int = LEARNED_CANONICAL_SIZE,
         "rows",
     )
     return ranked.filter(F.col("payer_key") != "").select("rank", "payer_key", "rows", F.expr(title_case("payer_key")).alias("name"))
+
+
+# DuckDB statements of the same results over ``loaded_charges`` and ``payer_rules``.
+DISTINCT_PAYER_NAMES_SQL = "SELECT DISTINCT payer_name AS value FROM loaded_charges WHERE payer_name IS NOT NULL"
+PAYER_KEYS_SQL = (
+    f"SELECT payer_name, {duck.payer_key('payer_name')} AS payer_key "
+    "FROM (SELECT DISTINCT payer_name FROM loaded_charges) d"
+)
+RULE_MATCHES_SQL = (
+    "WITH r AS (SELECT " + duck.payer_key("alias") + " AS rule_key, canonical_name, ord FROM payer_rules), "
+    "k AS (SELECT rule_key, arg_max(canonical_name, ord) AS payer_match FROM r GROUP BY rule_key), "
+    "n AS (SELECT DISTINCT payer_name, " + duck.payer_key("payer_name") + " AS payer_key "
+    "FROM loaded_charges WHERE payer_name IS NOT NULL) "
+    "SELECT n.payer_name, k.payer_match, 100 AS match_score FROM n JOIN k ON n.payer_key = k.rule_key"
+)

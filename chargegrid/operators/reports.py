@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chargegrid.functions import duck
 from chargegrid.functions.text import decimal_text, ident, is_nulllike
 from chargegrid.schemas import CHARGE_COLUMNS
 
@@ -148,3 +149,17 @@ def corpus_profile(catalog: DataFrame, encodings: DataFrame, delimiters: DataFra
     return j.groupBy("extension", "encoding", "delimiter", "layout", "status").agg(
         F.count("*").alias("files"), F.sum("length").cast("bigint").alias("bytes")
     )
+
+
+# DuckDB statements of the same results over ``loaded_charges``.
+RETRY_DUPLICATES_SQL = (
+    "SELECT source_file, sum(copies) AS rows, count(*) AS distinct_rows, sum(copies) - count(*) AS duplicate_rows "
+    "FROM (SELECT " + ", ".join(CHARGE_COLUMNS) + ", count(*) AS copies FROM loaded_charges GROUP BY ALL) g "
+    "GROUP BY source_file"
+)
+MISSING_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_cells, "
+    f"count(*) FILTER (WHERE {c} IS NOT NULL AND {duck.normalize(c)} IS NULL) AS nulllike_cells, "
+    f"count(*) FILTER (WHERE {duck.normalize(c)} IS NOT NULL) AS filled_cells FROM loaded_charges"
+    for c in CHARGE_COLUMNS
+)

@@ -479,3 +479,10 @@ def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     stream = ST.listing_stream(spark, tables_dir, "price_files.parquet")
     ST.run_ingest(spark, stream, f"{run}/out", f"{run}/checkpoint", _prefixes(spark, tables_dir))
     return spark.read.parquet(f"{run}/out/charges").select(*CHARGE_COLUMNS)
+
+
+def price_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit the negotiated-rate model on standardized charges and score every rate row."""
+    from chargegrid.operators.model import price_prediction
+
+    return price_prediction(_standardized(spark, tables_dir))

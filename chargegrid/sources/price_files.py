@@ -282,3 +282,12 @@ def scan_head(files: DataFrame, n: int, name_glob: str = "*.csv") -> DataFrame:
     """The first ``n`` records of every matching file; parsing stops there."""
     recs = scan_records(files, name_glob, limit=n).filter(F.col("record_no").isNotNull())
     return recs.select("path", "record_no", "cells", "width")
+
+
+# DuckDB statement of the '*.csv' catalog over ``price_files``.
+CSV_CATALOG_SQL = (
+    "SELECT path, regexp_extract(path, '[^/]*$') AS name, "
+    "CASE WHEN strpos(regexp_extract(path, '[^/]*$'), '.') > 0 "
+    "THEN lower(regexp_extract(path, '[^.]*$')) ELSE '' END AS extension, "
+    "length, modification_time FROM price_files WHERE regexp_extract(path, '[^/]*$') LIKE '%.csv'"
+)
