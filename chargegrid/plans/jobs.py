@@ -286,9 +286,8 @@ def _standardized(spark: SparkSession, tables_dir: str) -> DataFrame:
 def standardize_payer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standardize every charge row's payer and write the result as CSV with a header."""
     std = _standardized(spark, tables_dir)
-    out = new_run_dir(spark, "standardize_payer_names")
-    S.write_csv(std, out)
-    return S.read_csv(spark, out, std.columns).withColumn("match_score", F.col("match_score").cast("int"))
+    S.write_csv(std, new_run_dir(spark, "standardize_payer_names"))
+    return std
 
 
 def standardize_payers_two_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,10 +300,7 @@ def standardize_payers_two_pass(spark: SparkSession, tables_dir: str) -> DataFra
     mapping = spark.read.parquet(f"{run}/mapping")
     result = P.standardize_two_pass(charges, mapping)
     S.write_csv(result, f"{run}/export", compression="gzip")
-    back = S.read_csv(spark, f"{run}/export", result.columns)
-    return back.withColumn("payer_norm", F.coalesce("payer_norm", F.lit(""))).withColumn(
-        "match_score", F.col("match_score").cast("int")
-    )
+    return result
 
 
 def learn_canonical_payers(spark: SparkSession, tables_dir: str) -> DataFrame:
