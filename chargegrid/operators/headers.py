@@ -31,10 +31,24 @@ def header_cells(records: DataFrame, no_col: str, header_no) -> DataFrame:
     )
 
 
+def name_dictionary(cells: DataFrame) -> DataFrame:
+    """(raw, name, ci, ti, label, measure) once per distinct raw header text: the loader
+    name, its code-family index as a code or type column, and its payer label and measure.
+    Header texts repeat across files, so the rules run once per distinct text."""
+    distinct = cells.select("raw").distinct()
+    named = distinct.selectExpr("raw", f"{N.loader_header_name('raw')} AS name")
+    return named.selectExpr(
+        "raw", "name", f"{N.code_index('name')} AS ci", f"{N.type_index('name')} AS ti",
+        f"{N.payer_label('name')} AS label", f"{N.payer_measure('name')} AS measure",
+    )
+
+
 def loader_names(cells: DataFrame) -> DataFrame:
-    """(path, pos, name) in the loader's grammar; dropped (notes) columns have no row."""
-    named = cells.select("path", "pos", F.expr(N.loader_header_name("raw")).alias("name"))
-    return named.filter(F.col("name").isNotNull())
+    """(path, pos, name, ci, ti, label, measure) in the loader's grammar; dropped (notes)
+    columns have no row. NULL header cells count as empty text."""
+    cells = cells.selectExpr("path", "pos", "coalesce(raw, '') AS raw")
+    named = cells.join(name_dictionary(cells), "raw")
+    return named.filter(F.col("name").isNotNull()).select("path", "pos", "name", "ci", "ti", "label", "measure")
 
 
 def standardize_headers(records: DataFrame) -> DataFrame:
@@ -63,8 +77,10 @@ def detect_header_row(records: DataFrame, listing: DataFrame, no_col: str = "rec
     cand = records.filter(F.col(no_col).isin(0, 2)).select(
         "path", F.col(no_col).alias("rec"), F.posexplode_outer("cells").alias("pos", "raw")
     )
-    named = cand.select("path", "rec", F.expr(N.loader_header_name("raw")).alias("name"))
-    scored = named.select("path", "rec", F.expr(_cell_score()).alias("s"))
+    cand = cand.selectExpr("path", "rec", "coalesce(raw, '') AS raw")
+    names = cand.select("raw").distinct().selectExpr("raw", f"{N.loader_header_name('raw')} AS name")
+    scores = names.select("raw", F.expr(_cell_score()).alias("s"))
+    scored = cand.join(scores, "raw")
     per = scored.groupBy("path").agg(
         F.sum(F.when(F.col("rec") == 0, F.col("s"))).alias("s0"),
         F.sum(F.when(F.col("rec") == 2, F.col("s"))).alias("s2"),

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from chargegrid.functions.names import meta_field, meta_key_token, split_label
 from chargegrid.functions.text import clean_amount, ident, in_list, normalize_cell, strip_ws
+from chargegrid.functions.text import lit as lit_str
 from chargegrid.operators.files import repair_cells
-from chargegrid.operators.headers import detect_code_families, payer_columns
 from chargegrid.schemas import (
     AMOUNT_COLUMNS,
     CHARGE_COLUMNS,
@@ -45,29 +45,53 @@ def split_payer_plan(labels: DataFrame, prefixes: list[str], column: str = "labe
     return distinct.select("label", F.expr(payer).alias("payer"), F.expr(plan).alias("plan"))
 
 
+def _first_pos(entries: str, cond: str) -> str:
+    return f"array_min(transform(filter({entries}, x -> {cond}), x -> x.pos))"
+
+
 def build_layout(names: DataFrame, headers: DataFrame, prefixes: list[str]) -> DataFrame:
     """One row per file: header_no, w, delimiter, pos_<column>, families, groups.
 
-    ``names`` is (path, pos, name) in the loader's grammar for each file's header;
-    ``headers`` is (path, header_no, w, delimiter).
+    ``names`` is (path, pos, name, ci, ti, label, measure) for each file's header cells;
+    ``headers`` is (path, header_no, w, delimiter). A file's header cells are collected
+    into one small array (bounded by the file's width), and the named positions, code
+    families and payer groups are array expressions over it, in a single pass.
     """
-    named = names.groupBy("path").agg(
-        *[F.min(F.when(F.col("name") == c, F.col("pos"))).alias(f"pos_{c}") for c in NAMED_COLUMNS]
+    labels = names.select("label").filter(F.col("label").isNotNull()).distinct()
+    payer, plan = split_label("label", prefixes)
+    split = labels.selectExpr("label", f"{payer} AS payer", f"{plan} AS plan")
+    cells = names.join(split, "label", "left")
+    per_file = cells.groupBy("path").agg(
+        F.expr(
+            "collect_list(named_struct('pos', pos, 'name', name, 'ci', ci, 'ti', ti, 'label', label, "
+            "'measure', measure, 'payer', payer, 'plan', plan)) AS e"
+        )
     )
-    fam = detect_code_families(names).groupBy("path").agg(
-        F.array_sort(F.collect_list(F.struct("code_index", "code_pos", "type_pos"))).alias("families")
+    named = [f"{_first_pos('e', f'x.name = {lit_str(c)}')} AS pos_{c}" for c in NAMED_COLUMNS]
+    indexes = "array_sort(array_distinct(filter(transform(e, x -> coalesce(x.ci, x.ti)), i -> i IS NOT NULL)))"
+    families = (
+        f"transform({indexes}, i -> named_struct('code_index', i, "
+        f"'code_pos', {_first_pos('e', 'x.ci = i')}, 'type_pos', {_first_pos('e', 'x.ti = i')})) AS families"
     )
-    cols = payer_columns(names)
-    groups = cols.groupBy("path", "label", "occurrence").agg(
-        *[F.min(F.when(F.col("measure") == m, F.col("pos"))).alias(m) for m in PAYER_MEASURES]
+    scoped = (
+        "transform(filter(e, x -> x.label IS NOT NULL), x -> named_struct('label', x.label, 'measure', x.measure, "
+        "'pos', x.pos, 'payer', x.payer, 'plan', x.plan, 'occ', "
+        "size(filter(e, y -> y.label = x.label AND y.measure = x.measure AND y.pos < x.pos)) + 1)) AS p"
     )
-    payer, plan = split_label("label", prefixes)
-    measures = ", ".join(f"{ident(m)}" for m in PAYER_MEASURES)
-    groups = groups.selectExpr(
-        "path",
-        f"struct(label, occurrence, {payer} AS payer, {plan} AS plan, {measures}) AS g",
-    ).groupBy("path").agg(F.collect_list("g").alias("groups"))
-    return headers.join(named, "path", "left").join(fam, "path", "left").join(groups, "path", "left")
+    keys = "array_distinct(transform(p, x -> named_struct('label', x.label, 'occ', x.occ)))"
+    measures = ", ".join(
+        f"{lit_str(m)}, {_first_pos('p', f'x.label = k.label AND x.occ = k.occ AND x.measure = {lit_str(m)}')}"
+        for m in PAYER_MEASURES
+    )
+    groups = (
+        f"transform({keys}, k -> named_struct('label', k.label, 'occurrence', k.occ, "
+        "'payer', filter(p, x -> x.label = k.label)[0].payer, 'plan', filter(p, x -> x.label = k.label)[0].plan, "
+        f"{measures})) AS groups"
+    )
+    layout = per_file.selectExpr("path", *named, families, scoped).selectExpr(
+        "path", *[f"pos_{c}" for c in NAMED_COLUMNS], "families", groups
+    )
+    return headers.join(layout, "path", "left")
 
 
 def data_rows(kept: DataFrame, layout: DataFrame) -> DataFrame:

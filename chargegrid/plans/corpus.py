@@ -95,7 +95,7 @@ class Corpus:
         cells = hdr.select("path", F.posexplode("cells").alias("pos", "raw")).select(
             "path", F.col("pos").cast("int").alias("pos"), "raw"
         )
-        return self._keep(H.loader_names(cells))
+        return H.loader_names(cells)
 
     def accepted_names(self) -> DataFrame:
         kept = self.accepted_kept()
@@ -105,7 +105,7 @@ class Corpus:
         """Repaired data rows of accepted files, header at the third kept record."""
         kept = self.accepted_kept()
         info = self.header_info(kept, 2)
-        layout = self._keep(R.build_layout(self.header_names(kept, info), info, self.prefixes))
+        layout = (R.build_layout(self.header_names(kept, info), info, self.prefixes))
         return R.data_rows(kept, layout)
 
     def load_rows(self) -> DataFrame:
@@ -113,7 +113,7 @@ class Corpus:
         kept = self.kept_of(CSV_GLOB)
         chosen = H.detect_header_row(kept, self.files.filter(PF.name_matches(F.col("path"), CSV_GLOB)), "kept_no")
         info = self.header_info(kept, chosen.select("path", F.col("header_record").alias("header_no")))
-        layout = self._keep(R.build_layout(self.header_names(kept, info), info, self.prefixes))
+        layout = (R.build_layout(self.header_names(kept, info), info, self.prefixes))
         return R.data_rows(kept, layout)
 
     def load_charges(self, keep_path: bool = False) -> DataFrame:
@@ -124,7 +124,7 @@ class Corpus:
         kept = self.accepted_kept()
         chosen = H.detect_header_row(kept, self.accepted, "kept_no")
         info = self.header_info(kept, chosen.select("path", F.col("header_record").alias("header_no")))
-        layout = self._keep(R.build_layout(self.header_names(kept, info), info, self.prefixes))
+        layout = (R.build_layout(self.header_names(kept, info), info, self.prefixes))
         return R.charges_from_rows(R.data_rows(kept, layout), keep_path=keep_path)
 
     # ------------------------------------------------------------ classification and metadata

@@ -109,7 +109,7 @@ def standardize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standardize_file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus(spark, tables_dir).accepted_names()
+    return corpus(spark, tables_dir).accepted_names().select("path", "pos", "name")
 
 
 def detect_code_families(spark: SparkSession, tables_dir: str) -> DataFrame:
