@@ -94,7 +94,22 @@ def repair_ragged_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def strip_and_repair_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return repair_ragged_rows(spark, tables_dir).withColumnRenamed("data_no", "record_no")
+    """Header-first repaired records of every accepted file, written per file with a per-file
+    count of repaired rows."""
+    c = corpus(spark, tables_dir)
+    kept = c.accepted_kept()
+    widths = FO.header_widths(kept, c.dialects)
+    rows = FO.repair_ragged_rows(FO.strip_preamble(kept, c.accepted), widths)
+    run = new_run_dir(spark, "strip_and_repair_files")
+    header = kept.filter(F.col("kept_no") == 2).select("path", F.lit(-1).cast("bigint").alias("data_no"), "cells",
+                                                       F.lit(False).alias("repaired"))
+    S.write_partitioned(header.unionByName(rows).withColumn("file_id", F.sha1("path")), f"{run}/records", ["file_id"])
+    written = spark.read.parquet(f"{run}/records")
+    counts = written.groupBy("path").agg(F.count_if("repaired").alias("repaired_rows"))
+    counts.write.parquet(f"{run}/repaired_counts")
+    return written.filter(F.col("data_no") >= 0).select(
+        "path", F.col("data_no").alias("record_no"), "cells", "repaired"
+    )
 
 
 def detect_header_row(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,12 +175,17 @@ def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus(spark, tables_dir, True).load_charges()
+    """Charge rows of every '*.csv' file, written partitioned by file (a re-run replaces a
+    file's rows) and read back."""
+    run = new_run_dir(spark, "load_charges")
+    charges = corpus(spark, tables_dir, True).load_charges(keep_path=True).withColumn("file_id", F.sha1("path"))
+    S.write_partitioned(charges, run, ["file_id"])
+    return spark.read.parquet(run).select(*CHARGE_COLUMNS)
 
 
 def priced_cpt_codes_by_payer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which priced CPT codes each payer and plan has in each file, from the raw files."""
-    charges = load_charges(spark, tables_dir)
+    charges = corpus(spark, tables_dir, True).load_charges()
     return charges.groupBy("source_file", "payer_name", "plan_name", "code").agg(
         F.count("*").alias("charge_rows")
     )
@@ -438,11 +458,7 @@ def classify_and_route_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     c = corpus(spark, tables_dir)
     labels = c.classification()
     run = new_run_dir(spark, "classify_and_route_files")
-    routed = labels.filter(F.col("layout").isNotNull()).join(c.files.select("path", "content"), "path")
-    names = RC.disambiguate_names(routed.select("path", "layout"), by=["layout"])
-    routed.join(names, "path").select("layout", "target", "path", "content").write.partitionBy("layout").parquet(
-        f"{run}/routed"
-    )
+    S.route_files(labels, c.files, f"{run}/routed")
     return labels
 
 

@@ -98,3 +98,17 @@ def write_partitioned(df: DataFrame, path: str, partition_by: list[str], fmt: st
         .format(fmt)
         .save(path)
     )
+
+
+def route_files(labels: DataFrame, files: DataFrame, out: str, dry_run: bool = False) -> DataFrame:
+    """Write each labelled file's bytes under a folder named by its layout, names made unique
+    per folder ('__N' suffixes). Returns the plan (path, layout, target); a dry run writes
+    nothing."""
+    from chargegrid.operators.reconcile import disambiguate_names
+
+    routed = labels.filter(F.col("layout").isNotNull()).select("path", "layout")
+    targets = disambiguate_names(routed, by=["layout"])
+    planned = routed.join(targets, "path")
+    if not dry_run:
+        planned.join(files.select("path", "content"), "path").write.partitionBy("layout").parquet(out)
+    return planned
