@@ -47,9 +47,21 @@ class Corpus:
 
     @cached_property
     def records(self) -> DataFrame:
-        """Records of every file, empty-line markers included."""
-        with_dialect = self.files.select("path", "content").join(self.dialects, "path")
-        return self._cut(PF.parse_records(with_dialect))
+        """Records of every file, empty-line markers included.
+
+        A file is parsed inside one task (its bytes are one value). When the listing has
+        fewer partitions than the cluster has cores, files are first spread over the cores
+        by path; a large listing keeps its own partitions, so file bytes are never
+        shuffled at scale. Parsed records are then hash-partitioned by (path, record_no), so
+        a file holding a large share of all rows is spread over every task downstream.
+        """
+        files = self.files.select("path", "content")
+        cores = self.spark.sparkContext.defaultParallelism
+        if files.rdd.getNumPartitions() < cores:
+            files = files.repartition(cores, "path")
+        with_dialect = files.join(self.dialects, "path")
+        parsed = PF.parse_records(with_dialect).repartition("path", "record_no")
+        return self._cut(parsed)
 
     def records_of(self, glob: str = CSV_GLOB) -> DataFrame:
         return self.records.filter(PF.name_matches(F.col("path"), glob))
@@ -77,55 +89,61 @@ class Corpus:
 
     # ------------------------------------------------------------ headers and layouts
 
-    def header_info(self, kept: DataFrame, header_no) -> DataFrame:
-        """(path, header_no, w, delimiter); ``header_no`` is 2 or a per-file table (path, header_no)."""
+    def first_records(self, kept: DataFrame) -> DataFrame:
+        """The first three kept records of every file: the only ones header detection needs.
+        Cached, so the large record table is scanned once for all header work."""
+        return self._keep(kept.filter(F.col("kept_no") < 3).select("path", "kept_no", "cells", "width"))
+
+    def header_info(self, first: DataFrame, header_no) -> DataFrame:
+        """(path, header_no, w, delimiter, cells); ``header_no`` is 2 or a per-file table
+        (path, header_no)."""
         if isinstance(header_no, int):
-            hdr = kept.filter(F.col("kept_no") == header_no).select(
-                "path", F.lit(header_no).alias("header_no"), F.col("width").alias("w")
+            hdr = first.filter(F.col("kept_no") == header_no).select(
+                "path", F.lit(header_no).alias("header_no"), F.col("width").alias("w"), "cells"
             )
         else:
-            hdr = kept.join(header_no, "path").filter(F.col("kept_no") == F.col("header_no")).select(
-                "path", "header_no", F.col("width").alias("w")
+            hdr = first.join(header_no, "path").filter(F.col("kept_no") == F.col("header_no")).select(
+                "path", "header_no", F.col("width").alias("w"), "cells"
             )
         return hdr.join(self.dialects.select("path", "delimiter"), "path", "left")
 
-    def header_names(self, kept: DataFrame, info: DataFrame) -> DataFrame:
-        """(path, pos, name) loader names of each file's header record."""
-        hdr = kept.join(info.select("path", "header_no"), "path").filter(F.col("kept_no") == F.col("header_no"))
-        cells = hdr.select("path", F.posexplode("cells").alias("pos", "raw")).select(
+    def header_names(self, info: DataFrame) -> DataFrame:
+        """(path, pos, name, ...) loader names of each file's header record."""
+        cells = info.select("path", F.posexplode("cells").alias("pos", "raw")).select(
             "path", F.col("pos").cast("int").alias("pos"), "raw"
         )
         return H.loader_names(cells)
 
+    def _rows(self, kept: DataFrame, listing: DataFrame | None) -> DataFrame:
+        """Repaired data rows joined to their layout; the header is record 2, or chosen by
+        score between records 0 and 2 when ``listing`` is given."""
+        first = self.first_records(kept)
+        if listing is None:
+            info = self.header_info(first, 2)
+        else:
+            chosen = H.detect_header_row(first, listing, "kept_no")
+            info = self.header_info(first, chosen.select("path", F.col("header_record").alias("header_no")))
+        layout = R.build_layout(self.header_names(info), info.drop("cells"), self.prefixes)
+        return R.data_rows(kept, layout)
+
     def accepted_names(self) -> DataFrame:
-        kept = self.accepted_kept()
-        return self.header_names(kept, self.header_info(kept, 2))
+        return self.header_names(self.header_info(self.first_records(self.accepted_kept()), 2))
 
     def accepted_rows(self) -> DataFrame:
         """Repaired data rows of accepted files, header at the third kept record."""
-        kept = self.accepted_kept()
-        info = self.header_info(kept, 2)
-        layout = (R.build_layout(self.header_names(kept, info), info, self.prefixes))
-        return R.data_rows(kept, layout)
+        return self._rows(self.accepted_kept(), None)
 
     def load_rows(self) -> DataFrame:
         """Repaired data rows of every '*.csv' file, header at record 0 or 2 by score."""
-        kept = self.kept_of(CSV_GLOB)
-        chosen = H.detect_header_row(kept, self.files.filter(PF.name_matches(F.col("path"), CSV_GLOB)), "kept_no")
-        info = self.header_info(kept, chosen.select("path", F.col("header_record").alias("header_no")))
-        layout = (R.build_layout(self.header_names(kept, info), info, self.prefixes))
-        return R.data_rows(kept, layout)
+        listing = self.files.filter(PF.name_matches(F.col("path"), CSV_GLOB)).select("path")
+        return self._rows(self.kept_of(CSV_GLOB), listing)
 
     def load_charges(self, keep_path: bool = False) -> DataFrame:
         return R.charges_from_rows(self.load_rows(), keep_path=keep_path)
 
     def ingest_charges(self, keep_path: bool = False) -> DataFrame:
         """Charges of accepted files only (gated ingest)."""
-        kept = self.accepted_kept()
-        chosen = H.detect_header_row(kept, self.accepted, "kept_no")
-        info = self.header_info(kept, chosen.select("path", F.col("header_record").alias("header_no")))
-        layout = (R.build_layout(self.header_names(kept, info), info, self.prefixes))
-        return R.charges_from_rows(R.data_rows(kept, layout), keep_path=keep_path)
+        return R.charges_from_rows(self._rows(self.accepted_kept(), self.accepted), keep_path=keep_path)
 
     # ------------------------------------------------------------ classification and metadata
 
