@@ -123,23 +123,23 @@ def code_slots() -> str:
     return f"CASE WHEN size(families) > 0 THEN {per_family} ELSE {by_name} END"
 
 
-def _measure(v: str, m: str) -> str:
-    return clean_amount(v) if m in AMOUNT_COLUMNS else normalize_cell(v)
+def _measure(v: str, m: str, amounts: bool = True) -> str:
+    return clean_amount(v) if amounts and m in AMOUNT_COLUMNS else normalize_cell(v)
 
 
-def payer_slots() -> str:
+def payer_slots(amounts: bool = True) -> str:
     """SQL: cleaned (label, payer_name, plan_name, measures) per payer group, or one slot read
     by name when the file has no payer-scoped columns."""
     per_group = (
         "transform(groups, g -> named_struct('label', g.label, "
         f"'payer_name', {normalize_cell('g.payer')}, 'plan_name', {normalize_cell('g.plan')}, "
-        + ", ".join(f"'{m}', {_measure(_at(f'g.{m}'), m)}" for m in PAYER_MEASURES)
+        + ", ".join(f"'{m}', {_measure(_at(f'g.{m}'), m, amounts)}" for m in PAYER_MEASURES)
         + "))"
     )
     by_name = (
         "array(named_struct('label', CAST(NULL AS STRING), "
         f"'payer_name', {normalize_cell(_at('pos_payer_name'))}, 'plan_name', {normalize_cell(_at('pos_plan_name'))}, "
-        + ", ".join(f"'{m}', {_measure(_at(f'pos_{m}'), m)}" for m in PAYER_MEASURES)
+        + ", ".join(f"'{m}', {_measure(_at(f'pos_{m}'), m, amounts)}" for m in PAYER_MEASURES)
         + "))"
     )
     return f"CASE WHEN size(groups) > 0 THEN {per_group} ELSE {by_name} END"
@@ -158,10 +158,11 @@ def with_record_columns(rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*[ident(c) for c in rows.columns], *cols)
 
 
-def with_payers(rows: DataFrame) -> DataFrame:
-    """One row per payer group (or one row per record without groups)."""
+def with_payers(rows: DataFrame, amounts: bool = True) -> DataFrame:
+    """One row per payer group (or one row per record without groups); with ``amounts`` the
+    amount measures also lose ',' and '%'."""
     keep = [c for c in rows.columns if c != "groups"]
-    return rows.select(*keep, F.inline(F.expr(payer_slots())))
+    return rows.select(*keep, F.inline(F.expr(payer_slots(amounts))))
 
 
 def unpivot_codes(rows: DataFrame) -> DataFrame:
@@ -171,7 +172,11 @@ def unpivot_codes(rows: DataFrame) -> DataFrame:
 
 def unpivot_payers(rows: DataFrame) -> DataFrame:
     """(path, data_no, label, payer_name, plan_name, five measures)."""
-    return with_payers(rows).select("path", "data_no", "label", "payer_name", "plan_name", *PAYER_MEASURES)
+    measures = [
+        "standard_charge_negotiated_dollar", "standard_charge_negotiated_percentage",
+        "standard_charge_negotiated_algorithm", "estimated_amount", "standard_charge_methodology",
+    ]
+    return with_payers(rows, amounts=False).select("path", "data_no", "label", "payer_name", "plan_name", *measures)
 
 
 def unpivot_rows(rows: DataFrame, code_types: list[str] | None = None) -> DataFrame:
