@@ -123,7 +123,9 @@ class Corpus:
         else:
             chosen = H.detect_header_row(first, listing, "kept_no")
             info = self.header_info(first, chosen.select("path", F.col("header_record").alias("header_no")))
-        layout = R.build_layout(self.header_names(info), info.drop("cells"), self.prefixes)
+        info = self._keep(info)
+        names = self._keep(self.header_names(info))
+        layout = self._keep(R.build_layout(names, info.drop("cells"), self.prefixes))
         return R.data_rows(kept, layout)
 
     def accepted_names(self) -> DataFrame:
