@@ -7,6 +7,7 @@ pandas UDF is the cheap place for the dynamic programs.
 
 from __future__ import annotations
 
+from collections import Counter
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -72,6 +73,37 @@ _BEST = T.StructType([
 ])
 
 
+def _lcs_bound(x: str, y: str) -> int:
+    """An upper bound of LCS(x, y): the size of the multiset intersection of characters."""
+    cx, cy = Counter(x), Counter(y)
+    return sum(min(n, cy[ch]) for ch, n in cx.items())
+
+
+def _ratio_bound(x: str, y: str) -> float:
+    total = len(x) + len(y)
+    return 0.0 if total == 0 else 200.0 * _lcs_bound(x, y) / total
+
+
+def token_set_bound(a: str, b: str) -> float:
+    """An upper bound of :func:`token_set_ratio`, cheap enough to skip hopeless candidates."""
+    ta = set(a.split()) if a else set()
+    tb = set(b.split()) if b else set()
+    if not ta or not tb:
+        return 0.0
+    inter = sorted(ta & tb)
+    only_a = sorted(ta - tb)
+    only_b = sorted(tb - ta)
+    if inter and (not only_a or not only_b):
+        return 100.0
+    si = " ".join(inter)
+    sa = " ".join(inter + only_a)
+    sb = " ".join(inter + only_b)
+    best = _ratio_bound(sa, sb)
+    if inter:
+        best = max(best, _ratio_bound(si, sa), _ratio_bound(si, sb))
+    return best
+
+
 def best_header_udf(canonical: list[str]):
     """pandas UDF: for each slug, (position in ``canonical`` of the best name, its ratio).
 
@@ -83,7 +115,10 @@ def best_header_udf(canonical: list[str]):
     def best(slug: str):
         top, top_score = None, -1.0
         for i in order:
-            r = ratcliff_obershelp(slug, canonical[i])
+            matcher = SequenceMatcher(None, slug, canonical[i], autojunk=False)
+            if top is not None and matcher.quick_ratio() <= top_score:
+                continue
+            r = matcher.ratio() if (slug or canonical[i]) else 1.0
             if r > top_score:
                 top, top_score = i, r
         return top, top_score
@@ -96,13 +131,18 @@ def best_header_udf(canonical: list[str]):
     return udf
 
 
-def best_payer_udf(keys: list[str]):
+def best_payer_udf(keys: list[str], threshold: float = 0.0):
     """pandas UDF: for each payer key, (index into ``keys`` of the best-scoring canonical key,
-    its token-set ratio). Ties go to the lowest index; ``keys`` is in tie-break order."""
+    its token-set ratio). Ties go to the lowest index; ``keys`` is in tie-break order.
+    Candidates whose upper bound cannot reach the threshold or beat the best so far are
+    skipped, which never changes the answer once it is at least the threshold."""
 
     def best(key: str):
         top, top_score = None, -1.0
         for i, k in enumerate(keys):
+            bound = token_set_bound(key, k)
+            if bound < threshold or (top is not None and bound <= top_score):
+                continue
             r = token_set_ratio(key, k)
             if r > top_score:
                 top, top_score = i, r

@@ -66,7 +66,7 @@ def fuzzy_key_matches(keys: DataFrame, canon: list[tuple[str, str]], threshold:
     names = F.array(*[F.lit(n) for _, n in canon]) if canon else F.array().cast("array<string>")
     distinct = keys.select("payer_key").distinct()
     scored = distinct.withColumn(
-        "best", F.when(F.col("payer_key") != "", best_payer_udf(ckeys)(F.col("payer_key")))
+        "best", F.when(F.col("payer_key") != "", best_payer_udf(ckeys, threshold)(F.col("payer_key")))
     )
     ok = F.col("best.score") >= threshold
     return scored.select(
