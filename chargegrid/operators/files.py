@@ -4,7 +4,8 @@ ragged-row repair.
 A record table has one row per CSV record: ``path``, ``record_no`` (0-based among the
 file's records), ``kept_no`` (0-based among records that hold a non-whitespace character,
 NULL for blank records), ``cells`` and ``width``. Empty lines appear as markers with a
-NULL ``record_no`` and width 0 so that they can be counted.
+NULL ``record_no`` and width 0 so that they can be counted; each file also has one
+dialect marker row (width -1).
 
 Per-file results are aggregations over records. They use partial (map-side) aggregation,
 so a file that holds a large share of all records is reduced inside each task before the
@@ -51,7 +52,7 @@ def file_heads(records: DataFrame, files: DataFrame, glob: str = "*.csv") -> Dat
     from the file listing.
     """
     per_file = records.groupBy("path").agg(
-        F.count_if(F.col("record_no").isNull()).alias("empty_lines"),
+        F.count_if(F.col("width") == 0).alias("empty_lines"),
         F.count_if(F.col("record_no").isNotNull() & F.col("kept_no").isNull()).alias("blank_records"),
         F.count_if(F.col("kept_no").isNotNull()).alias("records"),
         _record("kept_no", 0).alias("r0"),

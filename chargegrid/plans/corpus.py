@@ -42,25 +42,26 @@ class Corpus:
 
     @cached_property
     def dialects(self) -> DataFrame:
-        """(path, encoding, has_bom, delimiter) of every file; one small row per file."""
-        return self._keep(PF.profile_dialect(self.files).drop("content"))
+        """(path, encoding, has_bom, delimiter) of every file; one small row per file, taken
+        from the parser's marker rows so file bytes are read once."""
+        return self._keep(PF.dialect_rows(self.records))
 
     @cached_property
     def records(self) -> DataFrame:
-        """Records of every file, empty-line markers included.
-
-        A file is parsed inside one task (its bytes are one value). When the listing has
-        fewer partitions than the cluster has cores, files are first spread over the cores
-        by path; a large listing keeps its own partitions, so file bytes are never
-        shuffled at scale. Parsed records are then hash-partitioned by (path, record_no), so
-        a file holding a large share of all rows is spread over every task downstream.
+        """Records of every file, empty-line and dialect markers included.
+
+        A file is parsed inside one task (its bytes are one value), in the same pass that
+        profiles its encoding and delimiter. When the listing has fewer partitions than the
+        cluster has cores, files are first spread over the cores by path; a large listing
+        keeps its own partitions, so file bytes are never shuffled at scale. Parsed records
+        are hash-partitioned by (path, record_no), so a file holding a large share of all
+        rows is spread over every task downstream.
         """
-        files = self.files.select("path", "content")
+        files = self.files.select("path", "length", "content")
         cores = self.spark.sparkContext.defaultParallelism
         if files.rdd.getNumPartitions() < cores:
             files = files.repartition(cores, "path")
-        with_dialect = files.join(self.dialects, "path")
-        parsed = PF.parse_records(with_dialect).repartition("path", "record_no")
+        parsed = PF.parse_records(PF.profile_dialect(files)).repartition("path", "record_no")
         return self._cut(parsed)
 
     def records_of(self, glob: str = CSV_GLOB) -> DataFrame:

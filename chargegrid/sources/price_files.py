@@ -30,6 +30,8 @@ DELIMITERS = [",", ";", "\t", "|"]
 PY_ENCODINGS = {"utf-8": "utf-8", "cp1252": "cp1252", "latin-1": "latin-1"}
 # Arrow batches of records handed back to Spark.
 _BATCH_ROWS = 4096
+# Width of the per-file dialect marker row emitted by the parser; empty lines have width 0.
+DIALECT_MARKER = -1
 
 
 def read_price_files(spark: SparkSession, path: str) -> DataFrame:
@@ -238,6 +240,13 @@ def _parse_batches(batches, limit):
         ):
             if content is None:
                 continue
+            # A dialect marker row first (width -1), so one pass over the bytes serves both the
+            # per-file dialect table and the records.
+            out["path"].append(path)
+            out["record_no"].append(None)
+            out["kept_no"].append(None)
+            out["cells"].append([enc, "true" if bom else "false", delim])
+            out["width"].append(DIALECT_MARKER)
             for record_no, kept_no, cells, width in _records_of(content, enc, bool(bom), delim or ",", limit):
                 out["path"].append(path)
                 out["record_no"].append(record_no)
@@ -250,8 +259,15 @@ def _parse_batches(batches, limit):
         yield flush()
 
 
+def dialect_rows(records: DataFrame) -> DataFrame:
+    """(path, encoding, has_bom, delimiter) from the parser's per-file marker rows."""
+    marks = records.filter(F.col("width") == DIALECT_MARKER)
+    return marks.selectExpr("path", "cells[0] AS encoding", "cells[1] = 'true' AS has_bom", "cells[2] AS delimiter")
+
+
 def parse_records(dialects: DataFrame, limit: int | None = None) -> DataFrame:
-    """Split every profiled file into positional records, keeping empty-line markers.
+    """Split every profiled file into positional records, keeping empty-line markers
+    (width 0) and one dialect marker per file (width -1).
 
     ``dialects`` is the output of :func:`profile_dialect`. With ``limit``, parsing of a
     file stops after that many records (a bounded head read).
