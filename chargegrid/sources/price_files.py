@@ -40,13 +40,15 @@ def read_price_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_landing_folder(spark: SparkSession, folder: str, name_glob: str = "*") -> DataFrame:
-    """List a real landing folder with Spark's binary-file source, recursively."""
-    return (
+    """List a real landing folder with Spark's binary-file source, recursively, as a listing
+    (path, modification_time, length, content). Paths are the source's file URIs."""
+    listing = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", name_glob)
         .option("recursiveFileLookup", "true")
         .load(folder)
     )
+    return listing.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
 def file_name(path: Column) -> Column:

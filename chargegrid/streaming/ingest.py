@@ -47,7 +47,8 @@ def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int | No
     )
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(folder)
+    stream = reader.load(folder)
+    return stream.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
 def _seen_paths(spark: SparkSession, meta_dir: str, epoch_id: int) -> DataFrame | None:

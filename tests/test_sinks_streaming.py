@@ -61,3 +61,17 @@ def test_write_partitioned_replaces_only_touched_partitions(spark):
     S.write_partitioned(spark.createDataFrame([("a", 3)], "k string, v int"), out, ["k"])
     got = sorted(tuple(r) for r in spark.read.parquet(out).select("k", "v").collect())
     assert got == [("a", 3), ("b", 2)]
+
+
+def test_landing_folder_listing_loads_like_the_table(spark):
+    folder = os.path.join(_scratch(), "landing", "FL")
+    os.makedirs(folder)
+    for name, data in [("wide.csv", WIDE), ("tall.csv", TALL)]:
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(data)
+    from chargegrid.sources.price_files import read_landing_folder
+
+    listing = read_landing_folder(spark, os.path.dirname(folder))
+    got = Corpus(spark, listing, PREFIXES).load_charges().drop("source_file")
+    want = Corpus(spark, make_files(spark, [("/x/wide.csv", WIDE), ("/x/tall.csv", TALL)]), PREFIXES).load_charges()
+    assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.drop("source_file").collect())
