@@ -19,6 +19,13 @@ from chargegrid.plans.corpus import CSV_GLOB, Corpus
 from chargegrid.sources.price_files import name_matches
 from chargegrid.sources.sinks import write_partitioned
 
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
+])
+
 PRICE_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
     T.StructField("modification_time", T.TimestampType(), True),
@@ -42,6 +49,7 @@ def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int | No
     arrive with an older modification time than ones already seen are still picked up."""
     reader = (
         spark.readStream.format("binaryFile")
+        .schema(BINARY_FILE_SCHEMA)
         .option("recursiveFileLookup", "true")
         .option("maxFileAge", "36500d")
     )

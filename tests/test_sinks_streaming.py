@@ -75,3 +75,19 @@ def test_landing_folder_listing_loads_like_the_table(spark):
     got = Corpus(spark, listing, PREFIXES).load_charges().drop("source_file")
     want = Corpus(spark, make_files(spark, [("/x/wide.csv", WIDE), ("/x/tall.csv", TALL)]), PREFIXES).load_charges()
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.drop("source_file").collect())
+
+
+def test_landing_folder_stream(spark):
+    root = _scratch()
+    folder = os.path.join(root, "landing")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "wide.csv"), "wb") as fh:
+        fh.write(WIDE)
+    out, ckpt = os.path.join(root, "out"), os.path.join(root, "ckpt")
+    ST.run_ingest(spark, ST.landing_stream(spark, folder), out, ckpt, PREFIXES)
+    with open(os.path.join(folder, "tall.csv"), "wb") as fh:
+        fh.write(TALL)
+    ST.run_ingest(spark, ST.landing_stream(spark, folder), out, ckpt, PREFIXES)
+    charges = spark.read.parquet(os.path.join(out, "charges"))
+    assert charges.count() == 5
+    assert charges.select("batch_id").distinct().count() == 2
