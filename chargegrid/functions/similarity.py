@@ -10,10 +10,16 @@ from __future__ import annotations
 from collections import Counter
 from difflib import SequenceMatcher
 
+import sys
+
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions that run in Python workers ship by value, so workers need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def ratcliff_obershelp(a: str, b: str) -> float:
     """2 * matched / total length, matching the longest common block first and recursing left

@@ -20,11 +20,15 @@ import io
 import sys
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargegrid.schemas import RECORD_SCHEMA
 
+# Functions that run in Python workers ship by value, so workers need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SAMPLE_BYTES = 8192
 DELIMITERS = [",", ";", "\t", "|"]
 PY_ENCODINGS = {"utf-8": "utf-8", "cp1252": "cp1252", "latin-1": "latin-1"}
