@@ -129,6 +129,23 @@ def negotiated_rate_quantiles(standardized: DataFrame, accuracy: int = QUANTILE_
     )
 
 
+def rate_outliers(standardized: DataFrame, factor: float = 3.0, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """(source_file, code, payer_match, rate, median_rate, ratio) for negotiated rates more
+    than ``factor`` times above or below the approximate median of the same CPT code and
+    canonical payer. Group medians come from a partial aggregation and join back to the
+    rates on (code, payer_match)."""
+    rates = negotiated_rates(standardized)
+    medians = rates.groupBy("code", "payer_match").agg(
+        F.percentile_approx("rate", 0.5, accuracy).alias("median_rate")
+    )
+    joined = rates.join(medians, ["code", "payer_match"])
+    ratio = F.when(F.col("median_rate") > 0, F.col("rate") / F.col("median_rate"))
+    flagged = joined.withColumn("ratio", ratio).filter(
+        (F.col("ratio") > factor) | (F.col("ratio") < 1.0 / factor)
+    )
+    return flagged.select("source_file", "code", "payer_match", "rate", "median_rate", "ratio")
+
+
 def code_type_census(codes: DataFrame) -> DataFrame:
     """(code_type, rows, files, kept) over unpivoted code rows; NULL is its own group."""
     return codes.groupBy("code_type").agg(

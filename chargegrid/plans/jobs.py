@@ -357,6 +357,11 @@ def negotiated_rate_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame
     return RP.negotiated_rate_quantiles(_standardized(spark, tables_dir))
 
 
+def rate_outliers_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negotiated rates far (3x) from the median of the same CPT code and canonical payer."""
+    return RP.rate_outliers(_standardized(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reconciliation
 
 

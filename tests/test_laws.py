@@ -74,3 +74,44 @@ def test_disambiguated_targets_are_unique(spark, data_root):
     for sf in ["sf0.01", "sf0.1", "odd"]:
         df = jobs.disambiguate_names(spark, os.path.join(data_root, sf))
         assert df.select("target").distinct().count() == df.count()
+
+
+def test_disambiguation_handles_generated_name_collisions(spark):
+    # Made-up paths: two 'a.csv' and an own 'a__1.csv' that the generated name would take.
+    paths = ["/x/1/a.csv", "/x/2/a.csv", "/x/3/a__1.csv", "/x/4/b", "/x/5/b"]
+    df = spark.createDataFrame([(p,) for p in paths], "path string")
+    from chargegrid.operators.reconcile import disambiguate_names
+
+    got = {r["path"]: r["target"] for r in disambiguate_names(df).collect()}
+    assert got == {"/x/1/a.csv": "a.csv", "/x/2/a.csv": "a__1.csv", "/x/3/a__1.csv": "a__1__1.csv",
+                   "/x/4/b": "b", "/x/5/b": "b__1"}
+
+
+def test_rate_outliers_match_brute(spark, sf001):
+    import math
+    import re
+    from collections import defaultdict
+
+    std = jobs._standardized(spark, sf001).select(
+        "code", "code_type", "payer_match", "source_file", "standard_charge_negotiated_dollar"
+    ).collect()
+    groups = defaultdict(list)
+    rows = []
+    for r in std:
+        v = r["standard_charge_negotiated_dollar"]
+        if r["code_type"] != "CPT" or r["code"] is None or r["payer_match"] is None or v is None:
+            continue
+        t = v.strip().replace("$", "").replace(",", "")
+        if not re.fullmatch(r"[0-9]+(\.[0-9]+)?", t):
+            continue
+        rows.append((r["source_file"], r["code"], r["payer_match"], float(t)))
+        groups[(r["code"], r["payer_match"])].append(float(t))
+    medians = {k: sorted(v)[math.ceil(0.5 * len(v)) - 1] for k, v in groups.items()}
+    from collections import Counter
+
+    want = Counter(
+        (f, c, p, x) for f, c, p, x in rows
+        if medians[(c, p)] > 0 and (x / medians[(c, p)] > 3 or x / medians[(c, p)] < 1 / 3)
+    )
+    got = Counter((r[0], r[1], r[2], r[3]) for r in jobs.rate_outliers_by_code(spark, sf001).collect())
+    assert got == want
