@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,8 +34,9 @@ class Corpus:
     # ------------------------------------------------------------ parsing
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Reuse a small per-file table (one row per file or header cell) across branches."""
-        return df.persist()
+        """Reuse a small per-file table (one row per file or header cell) across branches.
+        Kept on local disk, so a long-lived session running many jobs holds no heap for it."""
+        return df.persist(StorageLevel.DISK_ONLY)
 
     def _cut(self, df: DataFrame) -> DataFrame:
         """Cut the lineage of the large record table with a reliable checkpoint."""

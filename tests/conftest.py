@@ -27,6 +27,7 @@ def spark(scratch):
         "local[8]",
         **{
             "spark.sql.shuffle.partitions": "8",
+            "spark.driver.memory": "8g",
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
             "chargegrid.output.dir": os.path.join(scratch, "out"),
         },
