@@ -24,3 +24,13 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
     share = min(1.0, max_rows / total)
     kept = known.where(F.pmod(F.xxhash64(F.lit("sample"), "doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
     return docs.select("doc_id", "text").join(F.broadcast(kept), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), "label")
+
+
+def without_copies(texts: DataFrame) -> DataFrame:
+    """A sample of texts with near copies mostly gone, so that a word which only one much-copied
+    document has does not look common. Texts with the same smallest hash of adjacent words
+    count as copies."""
+    words = F.split(F.lower("text"), r"\s+")
+    pairs = F.transform(F.col("words"), lambda w, i: F.xxhash64(w, F.get("words", i + 1)))
+    marked = texts.withColumn("words", words).withColumn("mark", F.array_min(pairs))
+    return marked.dropDuplicates(["mark", "label"]).drop("words", "mark")

@@ -20,12 +20,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargegrid.llm.samples import id_fold, labelled_texts
+from chargegrid.llm.samples import id_fold, labelled_texts, without_copies
+from chargegrid.session import materialize
 
 TRAINING_ROWS = 12_000  # labelled documents that the model is fitted on, at most
 STARTS = (3, 4, 5, 6)  # lengths of word starts that count as terms, next to whole words
 PRIOR = 0.5  # Dirichlet prior: documents of either class added to every term
 EVIDENCE = 3.3  # standard errors that a term's log-odds must be above zero
+TELLING = 3.0  # least log-odds of a term with evidence
 DRIFT = 0.5  # cost of a word without evidence
 WORD = re.compile(r"[^\W\d_]+")
 
@@ -138,7 +140,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_RO
     clean documents only for terms that some toxic documents have. Without labels the model
     knows no terms and scores every text alike.
     """
-    sample = labelled_texts(docs, labels, max_rows)
+    sample = materialize(without_copies(labelled_texts(docs, labels, max_rows)))
 
     def toxic_terms(frames):
         counts: Counter[str] = Counter()
@@ -172,11 +174,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = TRAINING_RO
     b = np.array([clean.get(t, 0) for t in names], float)
     odds = np.log((a + PRIOR) / (n_toxic - a + PRIOR)) - np.log((b + PRIOR) / (n_clean - b + PRIOR))
     sure = odds / np.sqrt(1 / (a + PRIOR) + 1 / (b + PRIOR)) >= EVIDENCE
+    sure &= odds >= TELLING
     known = set(names[sure])
-    # A longer form of a telling start keeps its own log-odds, so a harmless word is not blamed.
-    forms = [t for t in names if t not in known and any(t[:n] in known for n in STARTS)]
     weights = {t: float(o) for t, o in zip(names, odds) if t in known}
-    weights |= {t: min(0.0, float(o)) for t, o in zip(names, odds) if t in set(forms) and candidates[t] + clean.get(t, 0) >= 10 and o < 1}
+    # A common longer form of a telling start that is harmless itself scores nothing.
+    weights |= {t: 0.0 for t, n, o in zip(names, a + b, odds) if t not in known and n >= 10 and o < 1 and any(t[:k] in known for k in STARTS)}
     scores = np.array([weights[t] for t in weights if t in known])
     chances = np.array([(clean.get(t, 0) + PRIOR) / max(n_words, 1) for t in weights if t in known])
     model = ToxicityModel(weights, _decay_rate(scores, chances / max(1.0, chances.sum() * 2), DRIFT))
