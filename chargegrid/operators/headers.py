@@ -161,38 +161,23 @@ def match_headers_fuzzy(slugs: DataFrame, canonical: list[str] = CANONICAL_HEADE
     return scored.select("slug", mapped.alias("mapped"), ratio.alias("ratio"))
 
 
-_DYN_SUFFIXES = ["negotiated_dollar", "negotiated_percentage", "negotiated_algorithm", "methodology"]
+# Payer-scoped classifier names: a pattern with the payer's key, and the field if the name has none.
+PAYER_NAMES = [
+    ("^standard_charge(?:_(.+))?_(negotiated_dollar|negotiated_percentage|negotiated_algorithm|methodology)$", None),
+    ("^estimated_amount_(.+)$", "estimated_amount"),
+    ("^additional_payer_notes_(.+)$", "additional_payer_notes"),
+]
 
 
 def _payer_key_field(name):
-    """(key, field) of a classifier payer-scoped name, else NULLs."""
-    def clean(k):
-        return F.regexp_replace(F.regexp_replace(k, "__+", "_"), "^_+|_+$", "")
-
-    key = F.lit(None).cast("string")
-    field = F.lit(None).cast("string")
-    for suf in reversed(_DYN_SUFFIXES):
-        hit = name.endswith("_" + suf)
-        stem = F.substring(name, F.lit(1), F.length(name) - len(suf) - 1)
-        key = F.when(hit, clean(F.replace(stem, F.lit("standard_charge_"), F.lit("")))).otherwise(key)
-        field = F.when(hit, F.lit(suf)).otherwise(field)
-    enough = F.size(F.split(name, "_")) >= 3
-    sc = name.startswith("standard_charge_")
-    est = name.startswith("estimated_amount_")
-    notes = name.startswith("additional_payer_notes_")
-    k = (
-        F.when(~enough, F.lit(None).cast("string"))
-        .when(sc, key)
-        .when(est, clean(F.replace(name, F.lit("estimated_amount_"), F.lit(""))))
-        .when(notes, clean(F.replace(name, F.lit("additional_payer_notes_"), F.lit(""))))
-    )
-    f = (
-        F.when(~enough, F.lit(None).cast("string"))
-        .when(sc, field)
-        .when(est, F.lit("estimated_amount"))
-        .when(notes, F.lit("additional_payer_notes"))
-    )
-    return k, f
+    """(key, field) of a payer-scoped name, else NULLs. A charge column that names no payer has
+    the key 'standard_charge'."""
+    keys, fields = [], []
+    for pattern, field in PAYER_NAMES:
+        key = F.trim(F.regexp_replace(F.regexp_extract(name, pattern, 1), "_+", "_"), F.lit("_"))
+        keys.append(F.when(name.rlike(pattern), F.coalesce(F.nullif(key, F.lit("")), F.lit("standard_charge"))))
+        fields.append(F.when(name.rlike(pattern), F.lit(field) if field else F.regexp_extract(name, pattern, 2)))
+    return F.coalesce(*keys), F.coalesce(*fields)
 
 
 def classify_layout(mapped_names: DataFrame, heads: DataFrame) -> DataFrame:
@@ -208,7 +193,7 @@ def classify_layout(mapped_names: DataFrame, heads: DataFrame) -> DataFrame:
         "name",
         key.alias("key"),
         field.alias("field"),
-        F.when(F.col("name").rlike(code_re), F.regexp_extract("name", code_re, 1).cast("int")).alias("ci"),
+        F.when(F.col("name").rlike(code_re), F.regexp_extract("name", code_re, 1).try_cast("int")).alias("ci"),
     )
     per_file = per_name.groupBy("path").agg(
         F.count_distinct("key").alias("G"),

@@ -493,7 +493,7 @@ def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the landing listing as a stream (available-now trigger) and return the charges
     written over the whole stream."""
     run = new_run_dir(spark, "incremental_ingest")
-    stream = ST.listing_stream(spark, tables_dir, "price_files.parquet")
+    stream = ST.listing_stream(spark, tables_dir, "price_file[s].parquet")
     ST.run_ingest(spark, stream, f"{run}/out", f"{run}/checkpoint", _prefixes(spark, tables_dir))
     return spark.read.parquet(f"{run}/out/charges").select(*CHARGE_COLUMNS)
 

@@ -15,6 +15,7 @@ header analysis, unpivots, cleaning) is plain Spark over the record table.
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import sys
@@ -185,6 +186,15 @@ def profile_dialect(files: DataFrame) -> DataFrame:
     )
 
 
+def _as_single_bytes(error: UnicodeError) -> tuple[str, int]:
+    """Characters for bytes that the file's encoding does not have: cp1252's, else latin-1's."""
+    bad = error.object[error.start : error.end]
+    try:
+        return bad.decode("cp1252"), error.end
+    except UnicodeDecodeError:
+        return bad.decode("latin-1"), error.end
+
+
 def _records_of(content: bytes, encoding: str, has_bom: bool, delimiter: str, limit):
     """Yield (record_no, kept_no, cells, width) for one file, in file order.
 
@@ -194,7 +204,7 @@ def _records_of(content: bytes, encoding: str, has_bom: bool, delimiter: str, li
     """
     if has_bom:
         content = content[3:]
-    text = content.decode(PY_ENCODINGS.get(encoding, "utf-8"), errors="replace")
+    text = content.decode(PY_ENCODINGS.get(encoding, "utf-8"), errors="single_bytes")
     reader = csv.reader(
         io.StringIO(text, newline=""),
         delimiter=delimiter,
@@ -222,6 +232,7 @@ def _records_of(content: bytes, encoding: str, has_bom: bool, delimiter: str, li
 
 def _parse_batches(batches, limit):
     csv.field_size_limit(sys.maxsize)
+    codecs.register_error("single_bytes", _as_single_bytes)
     out = {"path": [], "record_no": [], "kept_no": [], "cells": [], "width": []}
 
     def flush():

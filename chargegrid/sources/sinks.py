@@ -53,9 +53,7 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
     columns when it does not exist."""
     props = {"batchsize": str(batch_size), **(properties or {})}
     text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
-    text.write.mode("append").option("createTableColumnTypes", ", ".join(f"{c} VARCHAR(32000)" for c in df.columns)).jdbc(
-        url, table, properties=props
-    )
+    text.write.mode("append").jdbc(url, table, properties=props)
 
 
 def scan_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: dict | None = None,

@@ -11,6 +11,7 @@ micro-batch are skipped.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,11 +38,12 @@ PRICE_FILE_SCHEMA = T.StructType([
 def listing_stream(spark: SparkSession, folder: str, name_glob: str = "*.parquet",
                    files_per_trigger: int | None = None) -> DataFrame:
     """Stream of landing listings saved as Parquet (path, modification_time, length, content)
-    in ``folder``; each new listing file is a new set of arrived files."""
-    reader = spark.readStream.format("parquet").schema(PRICE_FILE_SCHEMA).option("pathGlobFilter", name_glob)
+    in ``folder``; each new listing file is a new set of arrived files, however old it is.
+    ``name_glob`` may also match a folder, whose files are then read."""
+    reader = spark.readStream.format("parquet").schema(PRICE_FILE_SCHEMA).option("maxFileAge", "36500d")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.load(folder)
+    return reader.load(f"{folder}/{name_glob}")
 
 
 def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -62,7 +64,9 @@ def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int | No
 def _seen_paths(spark: SparkSession, meta_dir: str, epoch_id: int) -> DataFrame | None:
     try:
         meta = spark.read.parquet(meta_dir)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     return meta.filter(F.col("batch_id") < epoch_id).select("path").distinct()
 

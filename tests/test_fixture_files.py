@@ -129,3 +129,16 @@ def test_quoted_newline_and_plus_in_name(spark):
     rows = _charges(spark, [("/l/a+b c.csv", data)])
     assert {r[0] for r in rows} == {"a+b c.csv"}
     assert ("Knee\nscope", "29881") in {(r[1], r[2]) for r in rows}
+
+
+def test_text_past_the_profiled_head_is_kept(spark):
+    accented = WIDE.replace(b"Finger", b"x" * 9000).replace(b"Hip", "Cl\xednica \xd1and\xfa".encode("cp1252"))
+    accented = accented.replace(b"27130,CPT,,,facility,,,900,,", b"27130,CPT,,,facility,,850,900,,")
+    assert "Cl\xednica \xd1and\xfa" in {r[1] for r in _charges(spark, [("/l/a/late.csv", accented)])}
+
+
+def test_code_column_with_a_date_for_its_number_stops_nothing(spark):
+    odd = WIDE.replace(b"code|2,code|2|type", b"code|20250131123,code|20250131123|type")
+    rows = _charges(spark, [("/l/a/odd.csv", odd), ("/l/a/wide.csv", WIDE)])
+    assert {r[1:] for r in rows if r[0] == "wide.csv"} == WIDE_EXPECTED
+    assert {r[2] for r in rows if r[0] == "odd.csv"} == {"20610"}

@@ -10,6 +10,7 @@ from conftest import make_files
 from test_fixture_files import PREFIXES, TALL, WIDE
 from chargegrid.plans.corpus import Corpus
 from chargegrid.sources import sinks as S
+from chargegrid.plans import jobs
 from chargegrid.streaming import ingest as ST
 
 
@@ -91,3 +92,11 @@ def test_landing_folder_stream(spark):
     charges = spark.read.parquet(os.path.join(out, "charges"))
     assert charges.count() == 5
     assert charges.select("batch_id").distinct().count() == 2
+
+
+def test_stream_reads_a_table_of_many_files(spark, sf001, scratch):
+    folder = f"{scratch}/tables"
+    for name in ("price_files", "payer_prefixes"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    streamed = sorted(map(str, jobs.incremental_ingest(spark, folder).collect()))
+    assert streamed == sorted(map(str, jobs.ingest_price_files(spark, sf001).collect()))
