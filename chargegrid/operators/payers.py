@@ -3,9 +3,9 @@
 The expensive part (token-set similarity) depends only on a name's normalized key, so it
 runs once per distinct key, in a pandas UDF that scores the key against the canonical
 list. The canonical list is a small dictionary (its size is checked before it is shipped
-to the tasks). Results come back to the charge rows through a join on the raw payer name;
-AQE broadcasts the mapping when it is small and splits hot payer names when it is not, so
-a payer that holds a third of all rows never lands in one task.
+to the tasks). Results come back to the charge rows through a join on the raw payer name with
+a mapping that has been written first: Spark knows its size, broadcasts it when it is small,
+so that charge rows stay where they are, and splits hot payer names when it is not.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from chargegrid.functions.similarity import best_payer_udf
 from chargegrid.functions.text import ident, title_case
 from chargegrid.operators.reshape import MAX_DICTIONARY_ROWS
 from chargegrid.schemas import CHARGE_COLUMNS
+from chargegrid.session import new_run_dir, saved
 
 THRESHOLD = 90
 LEARNED_CANONICAL_SIZE = 200
@@ -149,7 +150,8 @@ def standardize_payers(charges: DataFrame, rules: DataFrame, canon: list[tuple[s
     With ``replace``, the payer column takes the match where there is one.
     """
     require_column(charges, column)
-    mapping = name_mapping(charges, rules, canon, column, threshold, include_null=True)
+    folder = new_run_dir(charges.sparkSession, "payer_mapping")
+    mapping = saved(name_mapping(charges, rules, canon, column, threshold, include_null=True), folder)
     clean_col, match_col, score_col = out_cols
     joined = charges.join(mapping, charges[column].eqNullSafe(mapping["payer_name"]), "left")
     keep = [charges[c] for c in charges.columns]

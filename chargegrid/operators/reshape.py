@@ -10,12 +10,11 @@ has the same shape whatever the number of files or layouts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chargegrid.functions.names import meta_field, meta_key_token, split_label
 from chargegrid.functions.text import clean_amount, ident, in_list, normalize_cell, strip_ws
-from chargegrid.functions.text import lit as lit_str
 from chargegrid.operators.files import repair_cells
 from chargegrid.schemas import (
     AMOUNT_COLUMNS,
@@ -45,52 +44,33 @@ def split_payer_plan(labels: DataFrame, prefixes: list[str], column: str = "labe
     return distinct.select("label", F.expr(payer).alias("payer"), F.expr(plan).alias("plan"))
 
 
-def _first_pos(entries: str, cond: str) -> str:
-    return f"array_min(transform(filter({entries}, x -> {cond}), x -> x.pos))"
-
-
 def build_layout(names: DataFrame, headers: DataFrame, prefixes: list[str]) -> DataFrame:
     """One row per file: header_no, w, delimiter, pos_<column>, families, groups.
 
     ``names`` is (path, pos, name, ci, ti, label, measure) for each file's header cells;
-    ``headers`` is (path, header_no, w, delimiter). A file's header cells are collected
-    into one small array (bounded by the file's width), and the named positions, code
-    families and payer groups are array expressions over it, in a single pass.
+    ``headers`` is (path, header_no, w, delimiter). Header cells are dealt out by file once;
+    the named positions, code families and payer groups are then groupings within each
+    file, so the work grows with the header's width. The n-th column of a payer label and
+    measure belongs to the label's n-th group.
     """
-    labels = names.select("label").filter(F.col("label").isNotNull()).distinct()
-    payer, plan = split_label("label", prefixes)
-    split = labels.selectExpr("label", f"{payer} AS payer", f"{plan} AS plan")
-    cells = names.join(split, "label", "left")
-    per_file = cells.groupBy("path").agg(
-        F.expr(
-            "collect_list(named_struct('pos', pos, 'name', name, 'ci', ci, 'ti', ti, 'label', label, "
-            "'measure', measure, 'payer', payer, 'plan', plan)) AS e"
-        )
-    )
-    named = [f"{_first_pos('e', f'x.name = {lit_str(c)}')} AS pos_{c}" for c in NAMED_COLUMNS]
-    indexes = "array_sort(array_distinct(filter(transform(e, x -> coalesce(x.ci, x.ti)), i -> i IS NOT NULL)))"
+    cells = names.repartition("path")
+    named = cells.groupBy("path").agg(*[F.min(F.when(F.col("name") == c, F.col("pos"))).alias(f"pos_{c}") for c in NAMED_COLUMNS])
     families = (
-        f"transform({indexes}, i -> named_struct('code_index', i, "
-        f"'code_pos', {_first_pos('e', 'x.ci = i')}, 'type_pos', {_first_pos('e', 'x.ti = i')})) AS families"
-    )
-    scoped = (
-        "transform(filter(e, x -> x.label IS NOT NULL), x -> named_struct('label', x.label, 'measure', x.measure, "
-        "'pos', x.pos, 'payer', x.payer, 'plan', x.plan, 'occ', "
-        "size(filter(e, y -> y.label = x.label AND y.measure = x.measure AND y.pos < x.pos)) + 1)) AS p"
-    )
-    keys = "array_distinct(transform(p, x -> named_struct('label', x.label, 'occ', x.occ)))"
-    measures = ", ".join(
-        f"{lit_str(m)}, {_first_pos('p', f'x.label = k.label AND x.occ = k.occ AND x.measure = {lit_str(m)}')}"
-        for m in PAYER_MEASURES
+        cells.withColumn("code_index", F.coalesce("ci", "ti")).where("code_index IS NOT NULL")
+        .groupBy("path", "code_index")
+        .agg(F.expr("min(pos) FILTER (WHERE ci IS NOT NULL) AS code_pos"), F.expr("min(pos) FILTER (WHERE ti IS NOT NULL) AS type_pos"))
+        .groupBy("path").agg(F.array_sort(F.collect_list(F.struct("code_index", "code_pos", "type_pos"))).alias("families"))
     )
+    payer, plan = split_label("label", prefixes)
+    repeats = Window.partitionBy("path", "label", "measure").orderBy("pos")
     groups = (
-        f"transform({keys}, k -> named_struct('label', k.label, 'occurrence', k.occ, "
-        "'payer', filter(p, x -> x.label = k.label)[0].payer, 'plan', filter(p, x -> x.label = k.label)[0].plan, "
-        f"{measures})) AS groups"
-    )
-    layout = per_file.selectExpr("path", *named, families, scoped).selectExpr(
-        "path", *[f"pos_{c}" for c in NAMED_COLUMNS], "families", groups
+        cells.where("label IS NOT NULL").withColumn("occurrence", F.row_number().over(repeats))
+        .groupBy("path", "label", "occurrence")
+        .agg(*[F.min(F.when(F.col("measure") == m, F.col("pos"))).alias(m) for m in PAYER_MEASURES])
+        .selectExpr("path", "label", "occurrence", f"{payer} AS payer", f"{plan} AS plan", *PAYER_MEASURES)
+        .groupBy("path").agg(F.collect_list(F.struct("label", "occurrence", "payer", "plan", *PAYER_MEASURES)).alias("groups"))
     )
+    layout = named.join(families, "path", "left").join(groups, "path", "left")
     return headers.join(layout, "path", "left")
 
 
@@ -204,11 +184,11 @@ def priced_cpt(code_types: list[str] = ("CPT",)) -> Column:
     return F.expr(f"code_type IN ({in_list(code_types)}) AND ({any_price})")
 
 
-def charges_from_rows(rows: DataFrame, code_types: list[str] = ("CPT",), keep_path: bool = False) -> DataFrame:
-    """Unpivot data rows of files with layouts into priced charge rows (19 columns, and the
-    file's path first when ``keep_path``)."""
+def charges_from_rows(rows: DataFrame, code_types: list[str] = ("CPT",), keep: tuple[str, ...] = ()) -> DataFrame:
+    """Unpivot data rows of files with layouts into priced charge rows: 19 columns, after those
+    of ``keep`` (path, data_no)."""
     out = unpivot_rows(rows, list(code_types)).filter(priced_cpt(code_types))
-    return out.select(*(["path"] if keep_path else []), *CHARGE_COLUMNS)
+    return out.select(*keep, *CHARGE_COLUMNS)
 
 
 # ---------------------------------------------------------------- metadata

@@ -1,46 +1,57 @@
 """A landing folder and the per-file tables derived from it, built once per job.
 
 Parsing a file into records is the expensive step, so a :class:`Corpus` parses every
-file once and cuts the lineage with a reliable checkpoint in the cluster's checkpoint
-folder; validation, header analysis and the unpivots then read those records.
+file once and writes the records to a working folder; validation, header analysis and the
+unpivots then read those records.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chargegrid.operators import files as FO
 from chargegrid.operators import headers as H
 from chargegrid.operators import reshape as R
-from chargegrid.session import materialize
+from chargegrid.session import new_run_dir, remove_run_dir, saved
 from chargegrid.sources import price_files as PF
 
 CSV_GLOB = "*.csv"
+HEAD_RECORDS = 3  # two preamble records and the header
 
 
 class Corpus:
-    """Derived tables of one landing folder listing (path, modification_time, length, content)."""
+    """Derived tables of one landing folder listing (path, modification_time, length, content).
 
-    def __init__(self, spark: SparkSession, files: DataFrame, prefixes: list[str] | None = None, checkpoint: bool = True):
+    With ``heads_only``, each file is parsed as far as its third non-blank record: enough for
+    headers, layouts, preambles and the gate's verdict, but not for row counts.
+
+    The tables live in a working folder of their own. Used as a context manager, a corpus
+    deletes that folder at the end; results must have been written by then.
+    """
+
+    def __init__(self, spark: SparkSession, files: DataFrame, prefixes: list[str] | None = None, heads_only: bool = False):
         self.spark = spark
         self.files = files
         self.prefixes = prefixes or []
-        self.checkpoint = checkpoint
+        self.heads_only = heads_only
+        self.folder = new_run_dir(spark, "working")
+        self.tables = 0
+
+    def __enter__(self) -> Corpus:
+        return self
+
+    def __exit__(self, *error) -> None:
+        remove_run_dir(self.spark, self.folder)
 
     # ------------------------------------------------------------ parsing
 
     def _keep(self, df: DataFrame) -> DataFrame:
-        """Reuse a small per-file table (one row per file or header cell) across branches.
-        Kept on local disk, so a long-lived session running many jobs holds no heap for it."""
-        return df.persist(StorageLevel.DISK_ONLY)
-
-    def _cut(self, df: DataFrame) -> DataFrame:
-        """Cut the lineage of the large record table with a reliable checkpoint."""
-        return materialize(df) if self.checkpoint else df
+        """Work a table out once for all steps that read it."""
+        self.tables += 1
+        return saved(df, f"{self.folder}/table-{self.tables}")
 
     @cached_property
     def dialects(self) -> DataFrame:
@@ -53,18 +64,14 @@ class Corpus:
         """Records of every file, empty-line and dialect markers included.
 
         A file is parsed inside one task (its bytes are one value), in the same pass that
-        profiles its encoding and delimiter. When the listing has fewer partitions than the
-        cluster has cores, files are first spread over the cores by path; a large listing
-        keeps its own partitions, so file bytes are never shuffled at scale. Parsed records
-        are hash-partitioned by (path, record_no), so a file holding a large share of all
-        rows is spread over every task downstream.
+        profiles its encoding and delimiter, and where the listing has it: file bytes are
+        never shuffled. Whole files' records are then dealt out by (path, record_no), so a
+        file holding a large share of all rows is spread over every task downstream.
         """
-        files = self.files.select("path", "length", "content")
-        cores = self.spark.sparkContext.defaultParallelism
-        if files.rdd.getNumPartitions() < cores:
-            files = files.repartition(cores, "path")
-        parsed = PF.parse_records(PF.profile_dialect(files)).repartition("path", "record_no")
-        return self._cut(parsed)
+        dialects = PF.profile_dialect(self.files.select("path", "length", "content"))
+        if self.heads_only:
+            return self._keep(PF.parse_records(dialects, kept_limit=HEAD_RECORDS))
+        return self._keep(PF.parse_records(dialects).repartition("path", "record_no"))
 
     def records_of(self, glob: str = CSV_GLOB) -> DataFrame:
         return self.records.filter(PF.name_matches(F.col("path"), glob))
@@ -81,7 +88,7 @@ class Corpus:
     @cached_property
     def gate(self) -> DataFrame:
         """(path, status, reason, blank_rows) of every '*.csv' file."""
-        return FO.gate_files(self.heads_of(CSV_GLOB))
+        return self._keep(FO.gate_files(self.heads_of(CSV_GLOB)))
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -94,7 +101,7 @@ class Corpus:
 
     def first_records(self, kept: DataFrame) -> DataFrame:
         """The first three kept records of every file: the only ones header detection needs.
-        Cached, so the large record table is scanned once for all header work."""
+        Kept, so the large record table is scanned once for all header work."""
         return self._keep(kept.filter(F.col("kept_no") < 3).select("path", "kept_no", "cells", "width"))
 
     def header_info(self, first: DataFrame, header_no) -> DataFrame:
@@ -144,11 +151,11 @@ class Corpus:
         return self._rows(self.kept_of(CSV_GLOB), listing)
 
     def load_charges(self, keep_path: bool = False) -> DataFrame:
-        return R.charges_from_rows(self.load_rows(), keep_path=keep_path)
+        return R.charges_from_rows(self.load_rows(), keep=("path",) if keep_path else ())
 
     def ingest_charges(self, keep_path: bool = False) -> DataFrame:
         """Charges of accepted files only (gated ingest)."""
-        return R.charges_from_rows(self._rows(self.accepted_kept(), self.accepted), keep_path=keep_path)
+        return R.charges_from_rows(self._rows(self.accepted_kept(), self.accepted), keep=("path",) if keep_path else ())
 
     # ------------------------------------------------------------ classification and metadata
 

@@ -19,9 +19,10 @@ from chargegrid.operators import payers as P
 from chargegrid.operators import reconcile as RC
 from chargegrid.operators import reports as RP
 from chargegrid.operators import reshape as R
+from chargegrid.plans import loads as L
 from chargegrid.plans.corpus import CSV_GLOB, Corpus
 from chargegrid.schemas import CHARGE_COLUMNS, META_COLUMNS
-from chargegrid.session import new_run_dir, table_path
+from chargegrid.session import new_run_dir, saved, table_path
 from chargegrid.sources import price_files as PF
 from chargegrid.sources import sinks as S
 from chargegrid.streaming import ingest as ST
@@ -35,9 +36,10 @@ def _prefixes(spark: SparkSession, tables_dir: str) -> list[str]:
     return R.bounded_values(_table(spark, tables_dir, "payer_prefixes"), "prefix")
 
 
-def corpus(spark: SparkSession, tables_dir: str, with_prefixes: bool = False) -> Corpus:
-    files = _table(spark, tables_dir, "price_files")
-    return Corpus(spark, files, _prefixes(spark, tables_dir) if with_prefixes else None)
+def corpus(spark: SparkSession, tables_dir: str, with_prefixes: bool = False, glob: str = CSV_GLOB, heads_only: bool = False) -> Corpus:
+    """The landing listing's files whose names match, read no further than the job needs."""
+    files = _table(spark, tables_dir, "price_files").where(PF.name_matches(F.col("path"), glob))
+    return Corpus(spark, files, _prefixes(spark, tables_dir) if with_prefixes else None, heads_only)
 
 
 # ---------------------------------------------------------------- sources
@@ -78,7 +80,13 @@ def validate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gate_price_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus(spark, tables_dir).gate
+    """The gate's verdict on every '*.csv' file. Copies of rejected files are written with their
+    reasons, and the accepted files' records without blank ones."""
+    c = corpus(spark, tables_dir)
+    run = new_run_dir(spark, "gate_price_files")
+    L.write_quarantine(c.gate, c.files, f"{run}/quarantine")
+    c.accepted_kept().select("path", F.col("kept_no").alias("record_no"), "cells").write.parquet(f"{run}/accepted")
+    return c.gate
 
 
 def strip_preamble(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -113,46 +121,53 @@ def strip_and_repair_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def detect_header_row(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = corpus(spark, tables_dir)
+    c = corpus(spark, tables_dir, heads_only=True)
     listing = c.files.filter(PF.name_matches(F.col("path"), CSV_GLOB))
     return H.detect_header_row(FO.csv_records(c.records_of(CSV_GLOB)), listing, "record_no")
 
 
 def standardize_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = corpus(spark, tables_dir)
+    c = corpus(spark, tables_dir, heads_only=True)
     return H.standardize_headers(FO.csv_records(c.records_of(CSV_GLOB)))
 
 
 def standardize_file_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus(spark, tables_dir).accepted_names().select("path", "pos", "name")
+    """Loader names of every accepted file's header. The files are written with those names and
+    without their notes columns; copies of files without a readable header go to ``failed``."""
+    c = corpus(spark, tables_dir)
+    run = new_run_dir(spark, "standardize_file_headers")
+    names = saved(c.accepted_names().select("path", "pos", "name"), f"{run}/names")
+    S.write_renamed_files(c.accepted_kept(), names, f"{run}/renamed")
+    L.write_quarantine(c.gate, c.files, f"{run}/failed")
+    return names
 
 
 def detect_code_families(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.detect_code_families(corpus(spark, tables_dir).accepted_names())
+    return H.detect_code_families(corpus(spark, tables_dir, heads_only=True).accepted_names())
 
 
 def detect_payer_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.detect_payer_groups(corpus(spark, tables_dir).accepted_names())
+    return H.detect_payer_groups(corpus(spark, tables_dir, heads_only=True).accepted_names())
 
 
 def slug_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.slug_headers(corpus(spark, tables_dir).kept_of("*"))
+    return H.slug_headers(corpus(spark, tables_dir, glob="*", heads_only=True).kept_of("*"))
 
 
 def match_headers_fuzzy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.match_headers_fuzzy(H.slug_headers(corpus(spark, tables_dir).kept_of("*")))
+    return H.match_headers_fuzzy(H.slug_headers(corpus(spark, tables_dir, glob="*", heads_only=True).kept_of("*")))
 
 
 def classify_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus(spark, tables_dir).classification().select("path", "layout")
+    return corpus(spark, tables_dir, glob="*", heads_only=True).classification().select("path", "layout")
 
 
 def canonicalize_meta_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return H.canonicalize_meta_keys(corpus(spark, tables_dir).kept_of(CSV_GLOB))
+    return H.canonicalize_meta_keys(corpus(spark, tables_dir, heads_only=True).kept_of(CSV_GLOB))
 
 
 def extract_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return corpus(spark, tables_dir).metadata("*")
+    return corpus(spark, tables_dir, glob="*", heads_only=True).metadata("*")
 
 
 # ---------------------------------------------------------------- reshaping
@@ -174,13 +189,19 @@ def conform_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def load_charges(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Charge rows of every '*.csv' file, written partitioned by file (a re-run replaces a
-    file's rows) and read back."""
-    run = new_run_dir(spark, "load_charges")
-    charges = corpus(spark, tables_dir, True).load_charges(keep_path=True).withColumn("file_id", F.sha1("path"))
-    S.write_partitioned(charges, run, ["file_id"])
-    return spark.read.parquet(run).select(*CHARGE_COLUMNS)
+def load_charges(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Charge rows of every '*.csv' file, written to ``target`` partitioned by file and read
+    back, with each file's row counts in ``counts``. A re-run on one target replaces every
+    file's rows."""
+    target = target or new_run_dir(spark, "load_charges")
+    load = L.new_load_id()
+    with corpus(spark, tables_dir, True) as c:
+        rows = c.load_rows()
+        L.write_charges(R.charges_from_rows(rows, keep=("path", "data_no")), target, load)
+        written = spark.read.schema("path string, data_no long").parquet(f"{target}/charges/load={load}")
+        L.file_counts(rows, written).write.parquet(f"{target}/counts/{load}")
+        L.mark_loaded(c.files, target, load)
+    return L.current_charges(spark, target).select(*CHARGE_COLUMNS)
 
 
 def priced_cpt_codes_by_payer(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -235,10 +256,10 @@ def missing_value_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_watchlist_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write the watch-list rows as one CSV file with a header and read it back."""
+    """Write the watch-list rows as CSV with a header and read them back."""
     out = new_run_dir(spark, "export_watchlist_codes")
     rows = C.select_codes(_charges(spark, tables_dir))
-    S.write_csv(rows, out, single_file=True)
+    S.write_csv(rows, out)
     return S.read_csv(spark, out, ["description", "code", "code_type", "payer_name"])
 
 
@@ -292,7 +313,7 @@ def build_payer_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
 def apply_payer_mapping(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules, canon = _payer_dictionaries(spark, tables_dir)
     charges = _charges(spark, tables_dir)
-    mapping = P.build_payer_mapping(charges, rules, canon)
+    mapping = saved(P.build_payer_mapping(charges, rules, canon), new_run_dir(spark, "payer_mapping"))
     out = P.apply_payer_mapping(charges, mapping)
     return out.select("description", "code", "code_type", "payer_name", "plan_name", "source_file",
                       "payer_match", "match_score")
@@ -305,8 +326,9 @@ def _standardized(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def standardize_payer_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Standardize every charge row's payer and write the result as CSV with a header."""
-    std = _standardized(spark, tables_dir)
-    S.write_csv(std, new_run_dir(spark, "standardize_payer_names"))
+    run = new_run_dir(spark, "standardize_payer_names")
+    std = saved(_standardized(spark, tables_dir), f"{run}/table")
+    S.write_csv(std, f"{run}/export")
     return std
 
 
@@ -318,7 +340,7 @@ def standardize_payers_two_pass(spark: SparkSession, tables_dir: str) -> DataFra
     run = new_run_dir(spark, "standardize_payers_two_pass")
     P.build_payer_mapping(charges, rules, canon).write.parquet(f"{run}/mapping")
     mapping = spark.read.parquet(f"{run}/mapping")
-    result = P.standardize_two_pass(charges, mapping)
+    result = saved(P.standardize_two_pass(charges, mapping), f"{run}/table")
     S.write_csv(result, f"{run}/export", compression="gzip")
     return result
 
@@ -395,7 +417,7 @@ def reconcile_missing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     targets = RC.disambiguate_names(files.select("path"))
     files.join(targets, "path").select("target", "path", "content").write.parquet(f"{run}/recovered")
     day = spark.range(1).select(F.date_format(F.current_date(), "yyyyMMdd")).first()[0]
-    S.write_csv(rec, f"{run}/missing_files_report_{day}", single_file=True)
+    S.write_csv(rec, f"{run}/missing_files_report_{day}")
     return rec
 
 
@@ -408,19 +430,21 @@ def reconciliation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = RC.reconciliation_report(_reconciled(spark, tables_dir), corpus(spark, tables_dir).gate)
     run = new_run_dir(spark, "reconciliation_report")
     day = spark.range(1).select(F.date_format(F.current_date(), "yyyyMMdd")).first()[0]
-    S.write_csv(report, f"{run}/reconciliation_{day}", single_file=True)
+    S.write_csv(report, f"{run}/reconciliation_{day}")
     return report
 
 
 # ---------------------------------------------------------------- ingest
 
 
-def ingest_hospital_metadata(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Metadata of every '*.csv' file written per file (a re-run replaces a file's row)."""
-    meta = corpus(spark, tables_dir).metadata(CSV_GLOB)
-    run = new_run_dir(spark, "hospital_metadata")
-    S.write_partitioned(meta.withColumn("file_id", F.sha1("path")), run, ["file_id"])
-    return spark.read.parquet(run).select("path", *META_COLUMNS)
+def ingest_hospital_metadata(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Metadata of every '*.csv' file. A re-run on one target replaces every file's row."""
+    target = target or new_run_dir(spark, "hospital_metadata")
+    load = L.new_load_id()
+    with corpus(spark, tables_dir, heads_only=True) as c:
+        L.write_metadata(c.metadata(CSV_GLOB), target, load)
+        L.mark_loaded(c.files, target, load)
+    return L.current_metadata(spark, target)
 
 
 def code_type_census(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -436,20 +460,16 @@ def load_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RC.load_audit(listing, c.records_of(CSV_GLOB), repaired, unpivoted)
 
 
-def ingest_price_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whole ingest: metadata for every '*.csv' file, the gate with quarantine, charges of
-    accepted files partitioned by file, the loaded-file marks and the run summary."""
-    c = corpus(spark, tables_dir, True)
-    run = new_run_dir(spark, "ingest_price_files")
-    S.write_partitioned(c.metadata(CSV_GLOB).withColumn("file_id", F.sha1("path")), f"{run}/metadata", ["file_id"])
-    c.gate.filter(F.col("status") == FO.REJECTED).write.parquet(f"{run}/quarantine")
-    charges = c.ingest_charges(keep_path=True).withColumn("file_id", F.sha1("path"))
-    S.write_partitioned(charges, f"{run}/charges", ["file_id"])
-    written = spark.read.parquet(f"{run}/charges")
-    written.select("path").distinct().write.parquet(f"{run}/loaded")
-    summary = RC.run_summary(c.gate, written.select("path"), _reconciled(spark, tables_dir))
-    summary.write.parquet(f"{run}/summary")
-    return written.select(*CHARGE_COLUMNS)
+def ingest_price_files(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Whole ingest into ``target``: metadata for every '*.csv' file, the gate with quarantine,
+    charges of accepted files, and the run's summary. A re-run on one target skips the files
+    that it holds, and replaces the rows of those that have changed."""
+    target = target or new_run_dir(spark, "ingest_price_files")
+    load = L.ingest(spark, _table(spark, tables_dir, "price_files"), target, _prefixes(spark, tables_dir))
+    gate = spark.read.parquet(f"{target}/gate").where(F.col("load") == load)
+    charges = L.current_charges(spark, target)
+    RC.run_summary(gate, charges.select("path"), _reconciled(spark, tables_dir)).write.parquet(f"{target}/summary/{load}")
+    return charges.select(*CHARGE_COLUMNS)
 
 
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -460,7 +480,7 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def classify_and_route_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label every text file's layout and write the files into folders named by label, with
     repeated names in a folder suffixed '__N'."""
-    c = corpus(spark, tables_dir)
+    c = corpus(spark, tables_dir, glob="*", heads_only=True)
     labels = c.classification()
     run = new_run_dir(spark, "classify_and_route_files")
     S.route_files(labels, c.files, f"{run}/routed")
@@ -483,7 +503,7 @@ def route_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def corpus_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    c = corpus(spark, tables_dir)
+    c = corpus(spark, tables_dir, glob="*", heads_only=True)
     return RP.corpus_profile(
         PF.file_catalog(c.files, "*"), c.dialects, c.dialects, c.classification(), c.gate
     )
@@ -491,11 +511,11 @@ def corpus_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Drain the landing listing as a stream (available-now trigger) and return the charges
-    written over the whole stream."""
+    of all files loaded."""
     run = new_run_dir(spark, "incremental_ingest")
     stream = ST.listing_stream(spark, tables_dir, "price_file[s].parquet")
     ST.run_ingest(spark, stream, f"{run}/out", f"{run}/checkpoint", _prefixes(spark, tables_dir))
-    return spark.read.parquet(f"{run}/out/charges").select(*CHARGE_COLUMNS)
+    return L.current_charges(spark, f"{run}/out").select(*CHARGE_COLUMNS)
 
 
 def price_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:

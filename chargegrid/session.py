@@ -76,5 +76,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def saved(df: DataFrame, folder: str) -> DataFrame:
+    """Write a table to a new folder and read it back. Later steps share the one result, lost
+    executors lose nothing of it, and joins are planned by its real size."""
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def remove_run_dir(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that :func:`new_run_dir` named earlier in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")

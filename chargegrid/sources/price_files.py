@@ -195,18 +195,18 @@ def _as_single_bytes(error: UnicodeError) -> tuple[str, int]:
         return bad.decode("latin-1"), error.end
 
 
-def _records_of(content: bytes, encoding: str, has_bom: bool, delimiter: str, limit):
-    """Yield (record_no, kept_no, cells, width) for one file, in file order.
+def _records_of(content: bytes, encoding: str, has_bom: bool, delimiter: str, limit, kept_limit=None):
+    """Yield (record_no, kept_no, cells, width) for one file, in file order; decoding goes no
+    further than the records asked for.
 
     record_no numbers non-empty lines' records; kept_no numbers records that hold a
     non-whitespace character. Empty lines are yielded with width 0 and no numbers, so
     that callers can count them.
     """
-    if has_bom:
-        content = content[3:]
-    text = content.decode(PY_ENCODINGS.get(encoding, "utf-8"), errors="single_bytes")
+    data = io.BytesIO(content)
+    data.seek(3 if has_bom else 0)
     reader = csv.reader(
-        io.StringIO(text, newline=""),
+        io.TextIOWrapper(data, PY_ENCODINGS.get(encoding, "utf-8"), errors="single_bytes", newline=""),
         delimiter=delimiter,
         quotechar='"',
         doublequote=True,
@@ -220,7 +220,7 @@ def _records_of(content: bytes, encoding: str, has_bom: bool, delimiter: str, li
         if not row:
             yield None, None, [], 0
             continue
-        if limit is not None and record_no >= limit:
+        if record_no == limit or kept_no == kept_limit:
             return
         cells = [c if c != "" else None for c in row]
         blank = all(c is None or c.strip() == "" for c in cells)
@@ -230,7 +230,7 @@ def _records_of(content: bytes, encoding: str, has_bom: bool, delimiter: str, li
             kept_no += 1
 
 
-def _parse_batches(batches, limit):
+def _parse_batches(batches, limit, kept_limit):
     csv.field_size_limit(sys.maxsize)
     codecs.register_error("single_bytes", _as_single_bytes)
     out = {"path": [], "record_no": [], "kept_no": [], "cells": [], "width": []}
@@ -264,7 +264,7 @@ def _parse_batches(batches, limit):
             out["kept_no"].append(None)
             out["cells"].append([enc, "true" if bom else "false", delim])
             out["width"].append(DIALECT_MARKER)
-            for record_no, kept_no, cells, width in _records_of(content, enc, bool(bom), delim or ",", limit):
+            for record_no, kept_no, cells, width in _records_of(content, enc, bool(bom), delim or ",", limit, kept_limit):
                 out["path"].append(path)
                 out["record_no"].append(record_no)
                 out["kept_no"].append(kept_no)
@@ -282,15 +282,16 @@ def dialect_rows(records: DataFrame) -> DataFrame:
     return marks.selectExpr("path", "cells[0] AS encoding", "cells[1] = 'true' AS has_bom", "cells[2] AS delimiter")
 
 
-def parse_records(dialects: DataFrame, limit: int | None = None) -> DataFrame:
+def parse_records(dialects: DataFrame, limit: int | None = None, kept_limit: int | None = None) -> DataFrame:
     """Split every profiled file into positional records, keeping empty-line markers
     (width 0) and one dialect marker per file (width -1).
 
     ``dialects`` is the output of :func:`profile_dialect`. With ``limit``, parsing of a
-    file stops after that many records (a bounded head read).
+    file stops after that many records, with ``kept_limit`` after that many that are not
+    blank (bounded head reads).
     """
     src = dialects.select("path", "content", "encoding", "has_bom", "delimiter")
-    return src.mapInArrow(lambda it: _parse_batches(it, limit), RECORD_SCHEMA)
+    return src.mapInArrow(lambda it: _parse_batches(it, limit, kept_limit), RECORD_SCHEMA)
 
 
 def scan_records(files: DataFrame, name_glob: str = "*.csv", limit: int | None = None) -> DataFrame:

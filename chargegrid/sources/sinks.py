@@ -72,11 +72,10 @@ def scan_jdbc(spark: SparkSession, url: str, table_or_query: str, properties: di
     return spark.read.jdbc(url, table_or_query, properties=props)
 
 
-def write_csv(df: DataFrame, path: str, compression: str | None = None, single_file: bool = False) -> None:
-    """CSV with a header line, double-quote quoting (inner quotes doubled), cell whitespace
-    kept and NULL as an empty field."""
-    out = df.coalesce(1) if single_file else df
-    writer = out.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
+def write_csv(df: DataFrame, path: str, compression: str | None = None) -> None:
+    """CSV part files, each with a header line, double-quote quoting (inner quotes doubled), cell
+    whitespace kept and NULL as an empty field."""
+    writer = df.write.mode("errorifexists").options(**CSV_WRITE_OPTIONS)
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
@@ -110,3 +109,15 @@ def route_files(labels: DataFrame, files: DataFrame, out: str, dry_run: bool = F
     if not dry_run:
         planned.join(files.select("path", "content"), "path").write.partitionBy("layout").parquet(out)
     return planned
+
+
+def write_renamed_files(kept: DataFrame, names: DataFrame, out: str, header_no: int = 2) -> None:
+    """Write files from their header on, with new header names: (path, record_no, cells).
+
+    ``names`` is (path, pos, name) of the columns to keep; ``kept`` the files' records.
+    """
+    columns = names.groupBy("path").agg(F.array_sort(F.collect_list(F.struct("pos", "name"))).alias("columns"))
+    rows = kept.where(F.col("kept_no") >= header_no).join(columns, "path")
+    cells = F.when(F.col("kept_no") == header_no, F.col("columns.name")).otherwise(
+        F.transform("columns", lambda c: F.get("cells", c["pos"])))
+    rows.select("path", (F.col("kept_no") - header_no).alias("record_no"), cells.alias("cells")).write.parquet(out)

@@ -1,24 +1,19 @@
 """Incremental ingest of arriving price files with Structured Streaming.
 
-Each micro-batch of newly listed files runs the batch ingest (metadata for every file,
-validation, charges for accepted files) inside ``foreachBatch``. Outputs are written per
-micro-batch id with dynamic partition overwrite, so a micro-batch that is re-run after a
-failure replaces its own output instead of duplicating it, and the stream checkpoint
-records which source files have been consumed, so a restart resumes where it stopped.
-A path is processed once: paths that already have a metadata row from an earlier
-micro-batch are skipped.
+Each micro-batch of newly listed files runs the batch ingest of :mod:`chargegrid.plans.loads`
+inside ``foreachBatch``. The stream's checkpoint records which listings have been consumed, so a
+restart resumes where it stopped. The output folder's own marks tell which files are loaded, so a
+micro-batch that runs again replaces what its failed try left, and neither a file listed twice
+nor a stream that starts anew loads anything twice.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargegrid.plans.corpus import CSV_GLOB, Corpus
-from chargegrid.sources.price_files import name_matches
-from chargegrid.sources.sinks import write_partitioned
+from chargegrid.plans.loads import ingest
 
 BINARY_FILE_SCHEMA = T.StructType([
     T.StructField("path", T.StringType(), False),
@@ -61,35 +56,12 @@ def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int | No
     return stream.select("path", F.col("modificationTime").alias("modification_time"), "length", "content")
 
 
-def _seen_paths(spark: SparkSession, meta_dir: str, epoch_id: int) -> DataFrame | None:
-    try:
-        meta = spark.read.parquet(meta_dir)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    return meta.filter(F.col("batch_id") < epoch_id).select("path").distinct()
-
-
-def process_batch(spark: SparkSession, batch: DataFrame, epoch_id: int, out_dir: str, prefixes: list[str]) -> None:
-    """Ingest one micro-batch of files into metadata, gate and charges under ``out_dir``."""
-    files = batch.filter(name_matches(F.col("path"), CSV_GLOB))
-    seen = _seen_paths(spark, f"{out_dir}/metadata", epoch_id)
-    if seen is not None:
-        files = files.join(seen, "path", "left_anti")
-    corpus = Corpus(spark, files, prefixes)
-    tag = F.lit(epoch_id).cast("long").alias("batch_id")
-    write_partitioned(corpus.metadata(CSV_GLOB).select("*", tag), f"{out_dir}/metadata", ["batch_id"])
-    write_partitioned(corpus.gate.select("*", tag), f"{out_dir}/gate", ["batch_id"])
-    write_partitioned(corpus.ingest_charges(keep_path=True).select("*", tag), f"{out_dir}/charges", ["batch_id"])
-
-
 def run_ingest(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str, prefixes: list[str],
                available_now: bool = True, processing_time: str = "30 seconds"):
     """Start the ingest stream. With ``available_now`` it drains what is there and stops;
     otherwise it keeps watching at the given interval and the running query is returned."""
     writer = (
-        stream.writeStream.foreachBatch(lambda df, epoch: process_batch(spark, df, epoch, out_dir, prefixes))
+        stream.writeStream.foreachBatch(lambda files, _: ingest(spark, files, out_dir, prefixes))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

@@ -11,6 +11,7 @@ from test_fixture_files import PREFIXES, TALL, WIDE
 from chargegrid.plans.corpus import Corpus
 from chargegrid.sources import sinks as S
 from chargegrid.plans import jobs
+from chargegrid.plans import loads as L
 from chargegrid.streaming import ingest as ST
 
 
@@ -47,7 +48,9 @@ def test_stream_equals_batch_and_restart_skips(spark):
     ST.run_ingest(spark, ST.listing_stream(spark, landing), out, ckpt, PREFIXES)
     make_files(spark, files[2:] + files[:1]).write.mode("append").parquet(landing)
     ST.run_ingest(spark, ST.listing_stream(spark, landing), out, ckpt, PREFIXES)
-    streamed = Counter(tuple(r) for r in spark.read.parquet(os.path.join(out, "charges")).drop("path", "batch_id").collect())
+    # A stream that starts anew over the same output loads nothing twice.
+    ST.run_ingest(spark, ST.listing_stream(spark, landing), out, ckpt + "-new", PREFIXES)
+    streamed = Counter(tuple(r) for r in L.current_charges(spark, out).drop("path").collect())
     batch = Corpus(spark, make_files(spark, files[:3]), PREFIXES).ingest_charges()
     assert streamed == Counter(tuple(r) for r in batch.collect())
     meta = spark.read.parquet(os.path.join(out, "metadata"))
@@ -89,9 +92,8 @@ def test_landing_folder_stream(spark):
     with open(os.path.join(folder, "tall.csv"), "wb") as fh:
         fh.write(TALL)
     ST.run_ingest(spark, ST.landing_stream(spark, folder), out, ckpt, PREFIXES)
-    charges = spark.read.parquet(os.path.join(out, "charges"))
-    assert charges.count() == 5
-    assert charges.select("batch_id").distinct().count() == 2
+    assert L.current_charges(spark, out).count() == 5
+    assert L.loaded_files(spark, out).select("load").distinct().count() == 2
 
 
 def test_stream_reads_a_table_of_many_files(spark, sf001, scratch):
