@@ -8,6 +8,8 @@ windows yield is merged and ranked by the cosine of the original vectors.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -15,8 +17,10 @@ from pyspark.sql import functions as F
 
 CURVES = 8
 GRID_BITS = 4
-RANGES = 32  # ranges that each curve is cut into
-REACH = 4  # ranges searched on either side of a query's own
+RANGES = 32  # ranges that each curve is cut into, at least
+RANGE_ROWS = 50_000  # aimed size of a range; larger tables have more ranges
+REACH = 1 / 8  # share of a curve's ranges searched on either side of a query's own
+BLOCK_QUERIES = 50_000  # aimed number of queries that meet one range in one task
 SAMPLE_ROWS = 50_000  # vectors that the grid and the ranges are fitted on
 
 
@@ -74,23 +78,33 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """(vec_id, embedding) of the rows that can be compared: an id, the table's most frequent
-    vector length, finite components only, and not all of them zero."""
+    """(vec_id, embedding) of the rows that can be compared: an id, finite components only, and
+    not all of them zero."""
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x.cast("double")) == float("inf")))
-    rows = vectors.select("vec_id", "embedding").where("vec_id IS NOT NULL").where(~bad & F.exists("embedding", lambda x: x != 0))
-    size = rows.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    return rows.where(F.size("embedding") == (size["n"] if size else 0))
+    return vectors.select("vec_id", "embedding").where("vec_id IS NOT NULL").where(~bad & F.exists("embedding", lambda x: x != 0))
+
+
+def common_length(vectors: DataFrame) -> int:
+    """The most frequent vector length; 0 for an empty table."""
+    size = vectors.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
+    return size["n"] if size else 0
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest rows found for every query.
 
     Both tables have vec_id and embedding; a query's own row is no candidate. Rows are ranked
-    by cosine in double precision, ties by smaller vec_id. Vectors that are NULL, zero or not
-    finite take no part. Of equal vectors only the k + 1 smallest ids can ever be returned, so
-    only they are kept, which also keeps a very common vector from filling its range.
+    by cosine in double precision, ties by smaller vec_id. Vectors that are NULL, zero, not
+    finite or of another length than most rows take no part. Of equal vectors only the k + 1
+    smallest ids can ever be returned, so only they are kept, which also keeps a very common
+    vector from filling its range.
+
+    A query searches the same share of every curve at any table size. Larger tables have more
+    ranges and larger query sets more blocks, so what one task holds stays bounded.
     """
     rows = usable_vectors(vectors)
+    same_length = F.size("embedding") == common_length(rows)
+    rows, wanted = rows.where(same_length), usable_vectors(queries).where(same_length)
     copies = Window.partitionBy("embedding").orderBy("vec_id")
     rows = rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= k + 1).drop("copy")
     total = rows.count()
@@ -99,7 +113,10 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     share = int(1_000_000 * min(1.0, SAMPLE_ROWS / total))
     sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share).orderBy("vec_id").select("embedding").toPandas()
     sample = sample if len(sample) else rows.limit(1).select("embedding").toPandas()
-    curves = Curves(_unit(_matrix(sample["embedding"])), CURVES, RANGES)
+    ranges = max(RANGES, math.ceil(total / RANGE_ROWS))
+    reach = math.ceil(ranges * REACH)
+    blocks = max(1, math.ceil(wanted.count() * (2 * reach + 1) / ranges / BLOCK_QUERIES))
+    curves = Curves(_unit(_matrix(sample["embedding"])), CURVES, ranges)
 
     def place(frames):
         for frame in frames:
@@ -110,10 +127,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     schema = "vec_id long, embedding array<double>, curve int, part int"
     typed = [F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")]
-    stored = rows.select(*typed).mapInPandas(place, schema)
-    asked = usable_vectors(queries).select(*typed).mapInPandas(place, schema)
-    around = F.sequence(F.greatest(F.col("part") - REACH, F.lit(0)), F.least(F.col("part") + REACH, F.lit(RANGES - 1)))
-    asked = asked.withColumn("part", F.explode(around))
+    every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    stored = rows.select(*typed).mapInPandas(place, schema).withColumn("block", every_block)
+    asked = wanted.select(*typed).mapInPandas(place, schema)
+    around = F.sequence(F.greatest(F.col("part") - reach, F.lit(0)), F.least(F.col("part") + reach, F.lit(ranges - 1)))
+    asked = asked.withColumn("part", F.explode(around)).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
 
     def search(stored_rows: pd.DataFrame, asked_rows: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -134,7 +152,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
             return pd.concat(found).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
         return pd.DataFrame({"query_id": pd.Series(dtype="int64"), "vec_id": pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")})
 
-    windows = stored.groupBy("curve", "part").cogroup(asked.groupBy("curve", "part"))
+    windows = stored.groupBy("curve", "part", "block").cogroup(asked.groupBy("curve", "part", "block"))
     merged = windows.applyInPandas(search, "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

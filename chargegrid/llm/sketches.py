@@ -95,7 +95,6 @@ def _peeled(cells: Column, width: Column) -> Column:
     def state_of(cells: Column, left: Column, right: Column, open_: Column) -> Column:
         return F.struct(cells.alias("cells"), left.alias("only_left"), right.alias("only_right"), open_.alias("open"))
 
-
     def single(state: Column, n: int) -> Column:
         pure = F.filter(state["cells"], lambda c: (c["n"] == n) & (c["check"] == _check(c["digest"])))
         return F.array_distinct(F.transform(pure, lambda c: c["digest"]))

@@ -121,7 +121,10 @@ def test_base_spans_equal_plain_patterns():
     assert pii.redact("mail a@b.cd now", anchors) == "mail [EMAIL] now" and pii.redact(None, anchors) is None
 
 
-def test_neighbours_match_all_pairs(spark):
+@pytest.mark.parametrize("rows_in_a_range, queries_in_a_block", [(50_000, 50_000), (12, 5)])
+def test_neighbours_match_all_pairs(spark, monkeypatch, rows_in_a_range, queries_in_a_block):
+    monkeypatch.setattr(neighbours, "RANGE_ROWS", rows_in_a_range)
+    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", queries_in_a_block)
     rng = np.random.default_rng(4)
     table = rng.normal(size=(600, 16))
     table[100:140] = table[7]
