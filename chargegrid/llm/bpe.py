@@ -23,8 +23,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CACHED_PIECES = 400_000
-BATCH_CHARS = 2_000_000
+# What one worker holds, whatever the length of its texts
+CACHED_PIECES = 200_000
+CACHED_PAIRS = 500_000
+BATCH_CHARS = 1_000_000
+LEARNT_CHARS = 250_000  # characters of new pieces that are encoded together
+DECODED_TOKENS = 250_000
 NEVER = float("inf")
 
 
@@ -77,8 +81,8 @@ class Vocabulary:
 
     def decode(self, ids: bytes) -> str:
         tokens, out = np.frombuffer(ids, "<u4"), []
-        for k in range(0, len(tokens), BATCH_CHARS):
-            some = tokens[k : k + BATCH_CHARS]
+        for k in range(0, len(tokens), DECODED_TOKENS):
+            some = tokens[k : k + DECODED_TOKENS]
             sizes = self.sizes[some]
             ends = np.cumsum(sizes)
             out.append(self.bytes[np.repeat(self.starts[some] - ends + sizes, sizes) + np.arange(sizes.sum())].tobytes())
@@ -184,6 +188,19 @@ class Encoder(Vocabulary):
         stops = np.cumsum(np.bincount(piece, minlength=len(texts))) * 4
         self.known |= {p: packed[a:b] for p, a, b in zip(pieces, [0, *stops[:-1].tolist()], stops.tolist())}
 
+    def _learn_new(self, pieces: Iterable[str]) -> None:
+        """Encode the pieces that are not known yet, a bounded number of characters at a time."""
+        new, chars = [], 0
+        for piece in chain(pieces, [None]):
+            if new and (piece is None or chars > LEARNT_CHARS):
+                self._learn(new)
+                new, chars = [], 0
+                if len(self.follows) > CACHED_PAIRS:
+                    self.follows.clear()
+            if piece is not None and piece not in self.known:
+                new.append(piece)
+                chars += len(piece)
+
     def _cut(self, text: str) -> list[str]:
         """Pieces of a text. Special tokens written out in it are pieces of their own."""
         plain = len(text.encode("utf-16-le", "replace")) == 2 * len(text)
@@ -200,9 +217,7 @@ class Encoder(Vocabulary):
             if waiting and (text is None or chars > BATCH_CHARS):
                 if len(self.known) > CACHED_PIECES:
                     self.known = {p: self.known[p] for p in self.special}
-                new = [p for p in set().union(*waiting) if p not in self.known]
-                if new:
-                    self._learn(new)
+                self._learn_new(set().union(*waiting))
                 yield from (b"".join(map(self.known.__getitem__, cut)) for cut in waiting)
                 waiting, chars = [], 0
             if text is not None:
@@ -239,9 +254,24 @@ def decoded(ids: Column, model: str) -> Column:
     return decode(ids)
 
 
+def round_trip(text: Column, model: str) -> Column:
+    """(ids, decoded): packed token ids of a text column and the text decoded from them, by one
+    worker that holds the vocabulary once."""
+    patterns = piece_pattern(1 << 16), piece_pattern()
+
+    @F.pandas_udf(T.StructType([T.StructField("ids", T.BinaryType()), T.StructField("decoded", T.StringType())]))
+    def there_and_back(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        encoder = Encoder(json.loads(model), patterns)
+        for texts in batches:
+            ids = list(encoder.encode(t or "" for t in texts))
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": pd.Series(map(encoder.decode, ids), dtype=object)})
+
+    return there_and_back(text)
+
+
 def token_digests(docs: DataFrame, model: str) -> DataFrame:
     """(doc_id, n_tokens, ids_sha256, decoded_sha256) of every document's whole text."""
-    tokens = docs.select("doc_id", encoded(F.col("text"), model).alias("ids"))
+    tokens = docs.select("doc_id", round_trip(F.col("text"), model).alias("trip"))
     return tokens.select(
-        "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decoded(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"))
+        "doc_id", (F.length("trip.ids") / 4).cast("long").alias("n_tokens"), F.sha2("trip.ids", 256).alias("ids_sha256"),
+        F.sha2(F.col("trip.decoded").cast("binary"), 256).alias("decoded_sha256"))

@@ -98,6 +98,20 @@ def test_ids_equal_the_tokenizer(spark, docs):
         assert np.frombuffer(ids, "<u4").tolist() == wanted
         assert encoder.decode(ids) == known.decode(wanted, skip_special_tokens=False)
     assert bpe.token_digests(docs, model).where("n_tokens = 0").count() == 2
+    both = docs.select("text", bpe.round_trip(F.col("text"), model).alias("trip"), bpe.encoded(F.col("text"), model).alias("ids"))
+    assert both.where("trip.ids <> ids OR trip.decoded <> coalesce(text, '')").count() == 0
+    assert both.where(bpe.decoded(F.col("ids"), model) != F.coalesce("text", F.lit(""))).count() == 0
+
+
+def test_ids_do_not_depend_on_cache_bounds(monkeypatch):
+    for bound in ("CACHED_PIECES", "CACHED_PAIRS", "BATCH_CHARS", "LEARNT_CHARS", "DECODED_TOKENS"):
+        monkeypatch.setattr(bpe, bound, 7)
+    model = bpe.read_model(bpe.model_path())
+    known, encoder = Tokenizer.from_str(model), bpe.Encoder(json.loads(model), (bpe.piece_pattern(1 << 16), bpe.piece_pattern()))
+    texts = ["The quick brown fox, 1234 times.", "", "naïve café \U0001f642\U0001f642", "The quick brown fox again"] * 3
+    for text, ids in zip(texts, encoder.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == known.encode(text, add_special_tokens=False).ids
+        assert encoder.decode(ids) == text
 
 
 def test_base_spans_equal_plain_patterns():
