@@ -2,8 +2,10 @@
 
 One random rotation splits the unit vectors' dimensions into groups; each group is laid on a
 grid with a shift of its own and ordered along a Hilbert curve. A curve is cut into ranges
-of equal size, and a query looks at the ranges around its own key on every curve. What the
-windows yield is merged and ranked by the cosine of the original vectors.
+of equal size, and a query looks at the ranges around its own key on every curve. Equal keys
+stay in one range; where that makes a range large, its rows are dealt into pieces, and a query
+looks at all of them. What the windows yield is merged and ranked by the cosine of the
+original vectors.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from pyspark.sql import functions as F
 CURVES = 8
 GRID_BITS = 4
 RANGES = 32  # ranges that each curve is cut into, at least
-RANGE_ROWS = 50_000  # aimed size of a range; larger tables have more ranges
+RANGE_ROWS = 50_000  # aimed size of a range and of a piece; larger tables have more ranges
 REACH = 1 / 8  # share of a curve's ranges searched on either side of a query's own
 BLOCK_QUERIES = 50_000  # aimed number of queries that meet one range in one task
 SAMPLE_ROWS = 50_000  # vectors that the grid and the ranges are fitted on
@@ -49,9 +51,10 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
 
 
 class Curves:
-    """The fitted orderings: rotation, grids, shifts, and the keys where ranges begin."""
+    """The fitted orderings: rotation, grids, shifts, the keys where ranges begin, and the number
+    of each range's first piece. ``sample`` stands for a table of ``total`` rows."""
 
-    def __init__(self, sample: np.ndarray, curves: int, ranges: int, seed: int = 7):
+    def __init__(self, sample: np.ndarray, curves: int, ranges: int, total: int, seed: int = 7):
         rng = np.random.default_rng(seed)
         size = sample.shape[1]
         self.axes = np.array_split(np.linalg.qr(rng.normal(size=(size, size)))[0], min(curves, size), axis=1)
@@ -59,7 +62,14 @@ class Curves:
         spans = [np.quantile(sample @ a, [0.001, 0.999], axis=0) for a in self.axes]
         self.low = [s[0] - rng.random(s.shape[1]) * 0.5 * (s[1] - s[0]) for s in spans]
         self.width = [np.maximum(1.5 * (s[1] - s[0]), 1e-12) for s in spans]
-        self.starts = [np.quantile(self.keys(sample, c).astype(np.float64), np.arange(1, ranges) / ranges) for c in range(len(self.axes))]
+        self.starts, self.firsts = [], []
+        for c in range(len(self.axes)):
+            keys = self.keys(sample, c).astype(np.float64)
+            # A key that fills several ranges starts only one, so that no range is empty.
+            starts = np.unique(np.quantile(keys, np.arange(1, ranges) / ranges, method="higher"))
+            self.starts.append(starts[starts > keys.min()])
+            rows = np.bincount(self.ranges(sample, c), minlength=len(self.starts[c]) + 1) * (total / len(sample))
+            self.firsts.append(np.cumsum([0, *np.maximum(1, np.rint(rows / RANGE_ROWS))]).astype(np.int32))
 
     def keys(self, unit: np.ndarray, curve: int) -> np.ndarray:
         at = (unit @ self.axes[curve] - self.low[curve]) / self.width[curve]
@@ -68,6 +78,11 @@ class Curves:
     def ranges(self, unit: np.ndarray, curve: int) -> np.ndarray:
         return np.searchsorted(self.starts[curve], self.keys(unit, curve).astype(np.float64), side="right")
 
+    def pieces(self, unit: np.ndarray, curve: int, reach: int) -> tuple[np.ndarray, np.ndarray]:
+        """First and last piece of the ranges up to ``reach`` away from each vector's own."""
+        own, firsts = self.ranges(unit, curve), self.firsts[curve]
+        return firsts[np.maximum(own - reach, 0)], firsts[np.minimum(own + reach + 1, len(firsts) - 1)] - 1
+
 
 def _matrix(vectors) -> np.ndarray:
     return np.stack([np.asarray(v, np.float64) for v in vectors])
@@ -100,7 +115,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     vector from filling its range.
 
     A query searches the same share of every curve at any table size. Larger tables have more
-    ranges and larger query sets more blocks, so what one task holds stays bounded.
+    ranges, large groups of almost equal vectors more pieces and larger query sets more blocks,
+    so what one task holds stays bounded.
     """
     rows = usable_vectors(vectors)
     same_length = F.size("embedding") == common_length(rows)
@@ -116,22 +132,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     ranges = max(RANGES, math.ceil(total / RANGE_ROWS))
     reach = math.ceil(ranges * REACH)
     blocks = max(1, math.ceil(wanted.count() * (2 * reach + 1) / ranges / BLOCK_QUERIES))
-    curves = Curves(_unit(_matrix(sample["embedding"])), CURVES, ranges)
+    curves = Curves(_unit(_matrix(sample["embedding"])), CURVES, ranges, total)
+
+    def placed(table: DataFrame, reach: int) -> DataFrame:
+        def place(frames):
+            for frame in frames:
+                if len(frame):
+                    unit = _unit(_matrix(frame["embedding"]))
+                    for c in range(len(curves.axes)):
+                        first, last = curves.pieces(unit, c, reach)
+                        yield frame.assign(curve=np.int32(c), first=first, last=last)
 
-    def place(frames):
-        for frame in frames:
-            if len(frame):
-                unit = _unit(_matrix(frame["embedding"]))
-                for c in range(len(curves.axes)):
-                    yield frame.assign(curve=np.int32(c), part=curves.ranges(unit, c).astype(np.int32))
+        typed = table.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
+        return typed.mapInPandas(place, "vec_id long, embedding array<double>, curve int, first int, last int")
 
-    schema = "vec_id long, embedding array<double>, curve int, part int"
-    typed = [F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")]
+    dealt = F.col("first") + F.pmod(F.xxhash64("vec_id"), F.col("last") - F.col("first") + 1).cast("int")
     every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    stored = rows.select(*typed).mapInPandas(place, schema).withColumn("block", every_block)
-    asked = wanted.select(*typed).mapInPandas(place, schema)
-    around = F.sequence(F.greatest(F.col("part") - reach, F.lit(0)), F.least(F.col("part") + reach, F.lit(ranges - 1)))
-    asked = asked.withColumn("part", F.explode(around)).withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
+    stored = placed(rows, 0).withColumn("piece", dealt).drop("first", "last").withColumn("block", every_block)
+    asked = placed(wanted, reach).withColumn("piece", F.explode(F.sequence("first", "last"))).drop("first", "last")
+    asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
 
     def search(stored_rows: pd.DataFrame, asked_rows: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -152,7 +171,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
             return pd.concat(found).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
         return pd.DataFrame({"query_id": pd.Series(dtype="int64"), "vec_id": pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")})
 
-    windows = stored.groupBy("curve", "part", "block").cogroup(asked.groupBy("curve", "part", "block"))
+    windows = stored.groupBy("curve", "piece", "block").cogroup(asked.groupBy("curve", "piece", "block"))
     merged = windows.applyInPandas(search, "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -157,6 +157,26 @@ def test_neighbours_match_all_pairs(spark, monkeypatch, rows_in_a_range, queries
     assert neighbours.nearest(rows.limit(0), rows).count() == 0
 
 
+def test_almost_equal_vectors_are_dealt_into_pieces(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "RANGE_ROWS", 50)
+    rng = np.random.default_rng(5)
+    table = rng.normal(size=(900, 16))
+    table[:400] = table[0] + rng.normal(size=(400, 16)) * 1e-5
+    unit = table / np.linalg.norm(table, axis=1, keepdims=True)
+    curves = neighbours.Curves(unit, 8, 18, len(table))
+    for c in range(8):
+        first, last = curves.pieces(unit, c, 0)
+        pieces, rows = np.unique(np.stack([first, last]), axis=1, return_counts=True)
+        assert pieces[0].tolist() == [0, *(pieces[1][:-1] + 1)]  # no range is empty
+        assert (rows / (pieces[1] - pieces[0] + 1)).max() <= 75
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    hits = 0
+    for r in neighbours.nearest(rows, rows.where("vec_id < 400 AND vec_id % 25 = 0")).collect():
+        likeness = unit @ unit[r["query_id"]]
+        hits += r["vec_id"] in np.argsort(-likeness)[:6]
+    assert hits >= 0.9 * 16 * 5
+
+
 def test_maximal_segments_match_their_definition():
     def split(values, base=0):
         best = max(((sum(values[a:b]), a - b, a, b) for a in range(len(values)) for b in range(a + 1, len(values) + 1)), default=(0,))
