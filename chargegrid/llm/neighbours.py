@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 CURVES = 8
 GRID_BITS = 4
-RANGES = 32  # ranges that each curve is cut into, at least
+RANGES = 32  # ranges that each curve is cut into, at least, if they hold enough rows to search
 RANGE_ROWS = 50_000  # aimed size of a range and of a piece; larger tables have more ranges
 REACH = 1 / 8  # share of a curve's ranges searched on either side of a query's own
 BLOCK_QUERIES = 50_000  # aimed number of queries that meet one range in one task
@@ -129,7 +129,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     share = int(1_000_000 * min(1.0, SAMPLE_ROWS / total))
     sample = rows.where(F.pmod(F.xxhash64("vec_id"), F.lit(1_000_000)) < share).orderBy("vec_id").select("embedding").toPandas()
     sample = sample if len(sample) else rows.limit(1).select("embedding").toPandas()
-    ranges = max(RANGES, math.ceil(total / RANGE_ROWS))
+    ranges = max(1, min(RANGES, total // (k + 1)), math.ceil(total / RANGE_ROWS))
     reach = math.ceil(ranges * REACH)
     blocks = max(1, math.ceil(wanted.count() * (2 * reach + 1) / ranges / BLOCK_QUERIES))
     curves = Curves(_unit(_matrix(sample["embedding"])), CURVES, ranges, total)

@@ -177,6 +177,15 @@ def test_almost_equal_vectors_are_dealt_into_pieces(spark, monkeypatch):
     assert hits >= 0.9 * 16 * 5
 
 
+@pytest.mark.parametrize("n", [1, 2, 6, 7, 12])
+def test_neighbours_in_small_tables(spark, n):
+    table = np.random.default_rng(n).normal(size=(n, 16))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    found = [(r["query_id"], r["vec_id"]) for r in neighbours.nearest(rows, rows).collect()]
+    unit = table / np.linalg.norm(table, axis=1, keepdims=True)
+    assert sorted(found) == sorted((q, int(v)) for q in range(n) for v in [v for v in np.argsort(-(unit @ unit[q])) if v != q][:5])
+
+
 def test_maximal_segments_match_their_definition():
     def split(values, base=0):
         best = max(((sum(values[a:b]), a - b, a, b) for a in range(len(values)) for b in range(a + 1, len(values) + 1)), default=(0,))
