@@ -24,6 +24,7 @@ RANGE_ROWS = 50_000  # aimed size of a range and of a piece; larger tables have
 REACH = 1 / 8  # share of a curve's ranges searched on either side of a query's own
 BLOCK_QUERIES = 50_000  # aimed number of queries that meet one range in one task
 SAMPLE_ROWS = 50_000  # vectors that the grid and the ranges are fitted on
+DIGITS = 12  # decimals of a score; vectors of one direction then tie, whatever their lengths
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -109,7 +110,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest rows found for every query.
 
     Both tables have vec_id and embedding; a query's own row is no candidate. Rows are ranked
-    by cosine in double precision, ties by smaller vec_id. Vectors that are NULL, zero, not
+    by cosine in double precision, rounded to 12 decimals, ties by smaller vec_id. Vectors that are NULL, zero, not
     finite or of another length than most rows take no part. Of equal vectors only the k + 1
     smallest ids can ever be returned, so only they are kept, which also keeps a very common
     vector from filling its range.
@@ -152,6 +153,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     asked = placed(wanted, reach).withColumn("piece", F.explode(F.sequence("first", "last"))).drop("first", "last")
     asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
 
+    def best(found: pd.DataFrame) -> pd.DataFrame:
+        return found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+
     def search(stored_rows: pd.DataFrame, asked_rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         if len(stored_rows) and len(asked_rows):
@@ -161,14 +165,25 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
             for at in range(0, len(asked_rows), 256):
                 some = asked_rows.iloc[at : at + 256]
                 mine, own = _matrix(some["embedding"]), some["vec_id"].to_numpy()
+                sizes = np.sqrt(np.einsum("ij,ij->i", mine, mine))
+
+                def scored(q: np.ndarray, c: np.ndarray) -> pd.DataFrame:
+                    exact = np.einsum("ij,ij->i", mine[q], there[c]) / (sizes[q] * lengths[c])
+                    return pd.DataFrame({"query_id": own[q], "vec_id": ids[c], "score": exact.round(DIGITS)})[own[q] != ids[c]]
+
                 rough = _unit(mine) @ unit.T
                 rough[own[:, None] == ids[None, :]] = -np.inf
-                best = np.argpartition(-rough, take - 1, axis=1)[:, :take]
-                q, c = np.repeat(np.arange(len(own)), take), best.ravel()
-                exact = np.einsum("ij,ij->i", mine[q], there[c]) / (np.sqrt(np.einsum("ij,ij->i", mine, mine))[q] * lengths[c])
-                found.append(pd.DataFrame({"query_id": own[q], "vec_id": ids[c], "score": exact})[own[q] != ids[c]])
+                taken = np.argpartition(-rough, take - 1, axis=1)[:, :take]
+                likeness = np.sort(np.take_along_axis(rough, taken, axis=1), axis=1)
+                least = likeness[:, -min(k, take)] - 2 * 10.0**-DIGITS
+                # Where all that were taken may tie with the k-th best, others may as well.
+                tied = (likeness[:, 0] >= least) & (take < len(ids))
+                found.append(scored(np.repeat(np.flatnonzero(~tied), take), taken[~tied].ravel()))
+                for q in np.flatnonzero(tied):
+                    c = np.flatnonzero(rough[q] >= least[q])
+                    found.append(best(scored(np.full(len(c), q), c)))
         if found:
-            return pd.concat(found).sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+            return best(pd.concat(found))
         return pd.DataFrame({"query_id": pd.Series(dtype="int64"), "vec_id": pd.Series(dtype="int64"), "score": pd.Series(dtype="float64")})
 
     windows = stored.groupBy("curve", "piece", "block").cogroup(asked.groupBy("curve", "piece", "block"))

@@ -186,6 +186,15 @@ def test_neighbours_in_small_tables(spark, n):
     assert sorted(found) == sorted((q, int(v)) for q in range(n) for v in [v for v in np.argsort(-(unit @ unit[q])) if v != q][:5])
 
 
+def test_neighbours_of_one_direction_rank_by_id(spark):
+    rng = np.random.default_rng(6)
+    table = rng.normal(size=(400, 16))
+    table[50:350] = table[50] * rng.uniform(0.5, 2, size=(300, 1))
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(table)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(rows, rows.where("vec_id IN (52, 200)")).orderBy("query_id", "rank").collect()
+    assert [r["vec_id"] for r in got] == [50, 51, 53, 54, 55, 50, 51, 52, 53, 54]
+
+
 def test_maximal_segments_match_their_definition():
     def split(values, base=0):
         best = max(((sum(values[a:b]), a - b, a, b) for a in range(len(values)) for b in range(a + 1, len(values) + 1)), default=(0,))
