@@ -1,7 +1,8 @@
 """Document fingerprints that subtract: invertible Bloom lookup sketches of text pieces.
 
-A text is cut into pieces (lines, long ones every 160 characters) and each piece's digest is
-put into three cells of a small table; a cell keeps a count and the XOR of its digests and of
+A text is cut into pieces (lines, long ones every 160 characters; the first line also after 8
+and 32, so that a short text whose end changes keeps a piece) and each piece's digest is put
+into three cells of a small table; a cell keeps a count and the XOR of its digests and of
 their check values. Subtracting the sketches of two versions cancels the pieces they share.
 A cell left with a single digest gives that digest away; taking it out of its other cells
 uncovers more, until the sketch is empty and every differing piece is known. When this
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECE = r"[^\n]{1,160}\n?|\n"
+PIECE = r"\A[^\n]{1,8}\n?|(?<=\A[^\n]{8})[^\n]{1,24}\n?|[^\n]{1,160}\n?|\n"
 BASE_WIDTH = 8  # cells in each of the three parts of a fingerprint
 GROWTH = 4
 MAX_GROWTHS = 10

@@ -135,6 +135,14 @@ def test_base_spans_equal_plain_patterns():
     assert pii.redact("mail a@b.cd now", anchors) == "mail [EMAIL] now" and pii.redact(None, anchors) is None
 
 
+def test_short_texts_with_another_end_are_alike(spark):
+    text = "One short line of text without any break, whose last few words are edited."
+    pairs = [(text[:n], text[: n * 3 // 4] + "#" * (n - n * 3 // 4)) for n in (12, 40, 74)] + [(text, "Unlike it in every word.")]
+    out = sketches.compare_versions(spark.createDataFrame(pairs, "old string, new string"), "old", "new")
+    likeness = {tuple(r["pair"]): r["likeness"] for r in out.select("pair", "likeness").collect()}
+    assert [likeness[p] for p in pairs] == pytest.approx([1 / 2, 1 / 3, 2 / 3, 0])
+
+
 @pytest.mark.parametrize("rows_in_a_range, queries_in_a_block", [(50_000, 50_000), (12, 5)])
 def test_neighbours_match_all_pairs(spark, monkeypatch, rows_in_a_range, queries_in_a_block):
     monkeypatch.setattr(neighbours, "RANGE_ROWS", rows_in_a_range)
