@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MARKS = 4  # smallest hashes that near copies share
+
 
 def id_fold(doc_id: Column, folds: int) -> Column:
     """Fold of a document: CRC-32 of its id as text, modulo ``folds``; NULL ids are in no fold."""
@@ -28,9 +30,9 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFra
 
 def without_copies(texts: DataFrame) -> DataFrame:
     """A sample of texts with near copies mostly gone, so that a word which only one much-copied
-    document has does not look common. Texts with the same smallest hash of adjacent words
-    count as copies."""
+    document has does not look common. Texts of one label count as copies if their ``MARKS``
+    smallest hashes of adjacent words are the same; one alone may come from a common phrase."""
     words = F.split(F.lower("text"), r"\s+")
     pairs = F.transform(F.col("words"), lambda w, i: F.xxhash64(w, F.get("words", i + 1)))
-    marked = texts.withColumn("words", words).withColumn("mark", F.array_min(pairs))
-    return marked.dropDuplicates(["mark", "label"]).drop("words", "mark")
+    marked = texts.withColumn("words", words).withColumn("marks", F.slice(F.array_sort(F.array_distinct(pairs)), 1, MARKS))
+    return marked.dropDuplicates(["marks", "label"]).drop("words", "marks")

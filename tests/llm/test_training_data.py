@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chargegrid.llm import bpe, chat, language, mixing, neighbours, pii, quality, simhash, sketches, toxicity
+from chargegrid.llm import bpe, chat, language, mixing, neighbours, pii, quality, samples, simhash, sketches, toxicity
 from chargegrid.llm.components import connected_components
 
 # Made-up documents, with odd rows: NULLs, blanks, repeats and a column that clashes with results.
@@ -203,6 +203,13 @@ def test_neighbours_of_one_direction_rank_by_id(spark):
     assert [r["vec_id"] for r in got] == [50, 51, 53, 54, 55, 50, 51, 52, 53, 54]
 
 
+def test_a_shared_phrase_makes_no_copy(spark):
+    rng = random.Random(8)
+    texts = [" ".join(["all rights reserved by the", *(f"w{rng.random()}" for _ in range(5))]) for _ in range(40)]
+    rows = spark.createDataFrame([(t, 0) for t in texts + texts[:10]], "text string, label int")
+    assert samples.without_copies(rows).count() == 40
+
+
 def test_maximal_segments_match_their_definition():
     def split(values, base=0):
         best = max(((sum(values[a:b]), a - b, a, b) for a in range(len(values)) for b in range(a + 1, len(values) + 1)), default=(0,))
