@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chargegrid.llm import bpe, language, mixing, neighbours, pii, quality, simhash, toxicity
+from chargegrid.llm import bpe, jaccard, language, mixing, neighbours, phrases, pii, quality, simhash, toxicity
 from chargegrid.llm.samples import id_fold
 from chargegrid.session import table_path
 
@@ -73,3 +73,13 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and places of the personal data in every document."""
     return pii.span_digests(_table(spark, sf_dir, "documents"))
+
+
+def phrase_ranking(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 best phrases of two to four words."""
+    return phrases.collocations(_table(spark, sf_dir, "documents"))
+
+
+def overlapping_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of word 5-grams of every document, and the documents it is linked with by them."""
+    return jaccard.similar_documents(_table(spark, sf_dir, "documents"))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from chargegrid.llm.components import connected_components
+from chargegrid.operators.components import connected_components
 from chargegrid.session import materialize
 
 SAMPLE_ROWS = 50_000  # distinct fingerprints that the top of the trees is built on

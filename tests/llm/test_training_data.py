@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chargegrid.llm import bpe, chat, language, mixing, neighbours, pii, quality, samples, simhash, sketches, toxicity
-from chargegrid.llm.components import connected_components
+from chargegrid.operators.components import connected_components
 
 # Made-up documents, with odd rows: NULLs, blanks, repeats and a column that clashes with results.
 DOCS = [(1, "One two three four five six seven.", "a"), (2, None, "a"), (3, "", None), (4, " \n\t ", "b"),
