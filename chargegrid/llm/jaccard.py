@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargegrid.operators.components import connected_components
-from chargegrid.session import materialize
+from chargegrid.session import materialize, new_run_dir, remove_run_dir, saved
 
 SHINGLE_WORDS = 5
 PERCENT = 80  # least similarity: intersection to union
@@ -116,21 +116,38 @@ def parity_sketch(elements: np.ndarray) -> np.ndarray:
 # ---------------------------------------------------------------- Spark jobs
 
 
-def shingle_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """(doc_id, row_key, n_shingles, set_key, sketch, signatures) of every document. Equal sets
-    have equal keys; a document without words has a NULL key."""
-    ends = band_ends(percent)
+def _set_keys(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """(doc_id, row_key, n_shingles, set_key) of every document. Equal sets have equal keys; a
+    document without words has a NULL key."""
 
-    @F.pandas_udf("n_shingles long, set_key binary, sketch array<long>, signatures array<long>")
+    @F.pandas_udf("n_shingles long, set_key binary")
     def made(texts: pd.Series) -> pd.DataFrame:
-        rows = []
-        for text in texts:
-            s = shingle_set(text, shingle_words)
-            key = xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None
-            rows.append((len(s), key, parity_sketch(s), signatures(s, ends, percent).view(np.int64)))
-        return pd.DataFrame(rows, columns=["n_shingles", "set_key", "sketch", "signatures"])
+        sets = [shingle_set(text, shingle_words) for text in texts]
+        return pd.DataFrame({"n_shingles": [len(s) for s in sets], "set_key": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]})
+
+    return docs.select("doc_id", _row_key(), made("text").alias("made")).select("doc_id", "row_key", "made.*")
+
+
+def _row_key() -> Column:
+    return F.xxhash64("doc_id", "text").alias("row_key")
+
+
+def _signatures_of(shingle_words: int, percent: int):
+    ends = band_ends(percent)
+
+    @F.pandas_udf("array<long>")
+    def made(texts: pd.Series) -> pd.Series:
+        return pd.Series([signatures(shingle_set(t, shingle_words), ends, percent).view(np.int64) for t in texts])
+
+    return made
+
+
+def _sketch_of(shingle_words: int):
+    @F.pandas_udf("array<long>")
+    def made(texts: pd.Series) -> pd.Series:
+        return pd.Series([parity_sketch(shingle_set(t, shingle_words)) for t in texts])
 
-    return docs.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), made("text").alias("made")).select("doc_id", "row_key", "made.*")
+    return made
 
 
 def _similar_texts(shingle_words: int, percent: int):
@@ -154,62 +171,73 @@ def _bits_apart(a: str, b: str) -> Column:
     return F.expr(" + ".join(f"bit_count({a}[{k}] ^ {b}[{k}])" for k in range(SKETCH_WORDS)))
 
 
-def _labelled(members: DataFrame, links: DataFrame | None) -> DataFrame:
+def _grouped(members: DataFrame, links: DataFrame | None) -> DataFrame:
     """``members`` with the group that each set belongs to by the links found so far, in the
     signatures whose sets are still in more than one group."""
     if links is None:
-        return members.withColumn("group", F.col("set_key"))
-    groups = materialize(connected_components(links))
-    rows = members.join(groups, F.col("set_key") == F.col("node"), "left").select(
-        "signature", "set_key", F.coalesce("component", "set_key").alias("group"))
+        return members.withColumn("group", F.col("set_id"))
+    groups = connected_components(links)
+    rows = members.join(groups, F.col("set_id") == F.col("node"), "left").select(
+        "signature", "set_id", F.coalesce("component", "set_id").alias("group"))
     mixed = rows.groupBy("signature").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("signature")
     return materialize(rows.join(mixed, "signature", "left_semi"))
 
 
 def _likely_partners(members: DataFrame, turn: int) -> DataFrame:
-    """(a, b): each set with one other. Every signature names one of its sets, another in each
-    turn; a set takes the one that most of its signatures name."""
-    named = members.groupBy("signature").agg(F.min_by(F.struct("set_key", "group"), F.xxhash64("set_key", F.lit(turn))).alias("named"))
-    pairs = members.join(named, "signature").where("group <> named.group").groupBy(F.col("set_key").alias("a"), F.col("named.set_key").alias("b")).count()
+    """(a, b): each set with one other. Every signature names one of its sets, and a set takes the
+    one that most of its signatures name. Named are first the sets that share most with others,
+    as the original among edited copies does, and in later turns any, another each time."""
+    if turn:
+        rank = F.xxhash64("set_id", F.lit(turn))
+    else:
+        sizes = members.groupBy("signature").agg(F.count("*").alias("sets"))
+        shared = members.join(sizes, "signature").groupBy("set_id").agg(F.sum("sets").alias("shared"))
+        members, rank = members.join(shared, "set_id"), F.struct(-F.col("shared"), F.xxhash64("set_id"))
+    named = members.groupBy("signature").agg(F.min_by(F.struct("set_id", "group"), rank).alias("named"))
+    pairs = members.join(named, "signature").where("group <> named.group").groupBy(F.col("set_id").alias("a"), F.col("named.set_id").alias("b")).count()
     return pairs.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
 
-def _pairs_left(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _pairs_left(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """(a, b): all sets of different groups that share a signature and that neither size nor
     sketch tells apart. Only such pairs leave the join."""
-    rows = members.join(sets.select("set_key", "n_shingles", "sketch"), "set_key")
-    a, b = (rows.select("signature", *[F.col(c).alias(f"{c}_{side}") for c in ("set_key", "group", "n_shingles", "sketch")]) for side in "ab")
+    rows = members.join(sketches, "set_id")
+    a, b = (rows.select("signature", *[F.col(c).alias(f"{c}_{side}") for c in ("set_id", "group", "n_shingles", "sketch")]) for side in "ab")
     most = f"(n_shingles_a + n_shingles_b) * {100 - percent}"
-    close = (F.expr(f"set_key_a < set_key_b AND group_a <> group_b AND abs(n_shingles_a - n_shingles_b) * {100 + percent} <= {most}")
+    close = (F.expr(f"set_id_a < set_id_b AND group_a <> group_b AND abs(n_shingles_a - n_shingles_b) * {100 + percent} <= {most}")
              & (_bits_apart("sketch_a", "sketch_b") * (100 + percent) <= F.expr(most)))
     joined = a.join(b, (a["signature"] == b["signature"]) & close)
-    return joined.select(F.col("set_key_a").alias("a"), F.col("set_key_b").alias("b")).distinct()
+    return joined.select(F.col("set_id_a").alias("a"), F.col("set_id_b").alias("b")).distinct()
 
 
-def similar_set_links(docs: DataFrame, made: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """(a, b): keys of similar sets, enough of them to connect all that are similar."""
-    rows = made.select("set_key", F.explode("signatures").alias("signature"))
-    shared = rows.groupBy("signature").agg(F.min("set_key").alias("a"), F.max("set_key").alias("b")).where("a < b").select("signature")
+def similar_set_links(docs: DataFrame, sets: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """(a, b): ids of similar sets, enough of them to connect all that are similar. ``sets`` names
+    a document for each set: (set_id, row_key, n_shingles)."""
+    texts = docs.select(_row_key(), "text").join(sets, "row_key")
+    # Signatures move once; the search for shared ones and the selection read the same shuffle.
+    rows = texts.select("set_id", F.explode(_signatures_of(shingle_words, percent)("text")).alias("signature")).repartition("signature")
+    shared = rows.groupBy("signature").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b").select("signature")
     members = materialize(rows.join(shared, "signature", "left_semi").distinct())
-    # One text for each set that has a partner to be compared with.
-    asked = members.select("set_key").distinct()
-    sets = made.join(asked, "set_key", "left_semi").groupBy("set_key").agg(
-        F.min("row_key").alias("row_key"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
-    sets = materialize(sets)
-    texts = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "text").join(sets.select("row_key", "set_key"), "row_key")
-    texts = materialize(texts.groupBy("set_key").agg(F.first("text").alias("text")))
+    folder = new_run_dir(docs.sparkSession, "working")
+    asked = texts.join(members.select("set_id").distinct(), "set_id", "left_semi")
+    texts = saved(asked.groupBy("set_id").agg(F.first("text").alias("text"), F.first("n_shingles").alias("n_shingles")), folder)
     test = _similar_texts(shingle_words, percent)
 
     def compared(pairs: DataFrame) -> DataFrame:
-        left = pairs.join(texts.select(F.col("set_key").alias("a"), F.col("text").alias("text_a")), "a")
-        both = left.join(texts.select(F.col("set_key").alias("b"), F.col("text").alias("text_b")), "b")
+        left = pairs.join(texts.select(F.col("set_id").alias("a"), F.col("text").alias("text_a")), "a")
+        both = left.join(texts.select(F.col("set_id").alias("b"), F.col("text").alias("text_b")), "b")
         return materialize(both.where(test("text_a", "text_b")).select("a", "b"))
 
     links = None
     for turn in range(ROUNDS):
-        found = compared(_likely_partners(_labelled(members, links), turn))
+        found = compared(_likely_partners(_grouped(members, links), turn))
         links = found if links is None else links.unionByName(found)
-    return links.unionByName(compared(_pairs_left(_labelled(members, links), sets, percent)))
+    left = _grouped(members, links)
+    sketches = texts.join(left.select("set_id").distinct(), "set_id", "left_semi").select(
+        "set_id", "n_shingles", _sketch_of(shingle_words)("text").alias("sketch"))
+    links = links.unionByName(compared(_pairs_left(left, sketches, percent)))
+    remove_run_dir(docs.sparkSession, folder)
+    return links
 
 
 def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -220,10 +248,12 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     empty and blank texts have no n-grams and are linked with nothing. Repeated rows are
     linked like other copies; other columns are ignored.
     """
-    made = materialize(shingle_sets(docs, shingle_words, percent))
-    parts = connected_components(similar_set_links(docs, made, shingle_words, percent))
-    first = made.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("doc_id").alias("first_id"))
-    named = first.join(parts, F.col("set_key") == F.col("node"), "left").select("set_key", F.coalesce("component", "set_key").alias("group"), "first_id")
+    made = materialize(_set_keys(docs, shingle_words))
+    sets = made.where("set_key IS NOT NULL").groupBy("set_key").agg(
+        F.min("row_key").alias("row_key"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
+    sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    parts = connected_components(similar_set_links(docs, sets.select("set_id", "row_key", "n_shingles"), shingle_words, percent))
+    named = sets.join(parts, F.col("set_id") == F.col("node"), "left").select("set_key", F.coalesce("component", "set_id").alias("group"), "first_id")
     least = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
     groups = named.join(least, "group").select("set_key", "component_id")
     return made.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left").select(

@@ -5,9 +5,10 @@ Each task adds up stripes of the texts it reads and ships them whole; stripes of
 then merged element by element. One structure so gives the count of every phrase (an element), of
 its parts, and of the longer phrases that contain it.
 
-Texts are read twice. The first pass counts words and pairs. The second counts only triples and
-quadruples all of whose pairs are frequent, as no other can be; it tells frequent pairs by a
-bitmap of fixed size, which may let others through but never keeps a frequent one out.
+Texts are read three times, for words, for pairs, and for triples and quadruples. A phrase can only
+be frequent if all shorter ones in it are, so each pass leaves out phrases with a word or pair that
+the last pass found to be rare. It knows them by a bitmap of fixed size, which may let
+others through but never keeps a frequent one out.
 """
 
 from __future__ import annotations
@@ -58,15 +59,16 @@ def _word_hash(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
-def _pair_slots(lang: str, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """Place of word pairs in the filter, from the hashes of their words."""
+def _slots(lang: str, first: np.ndarray, second: np.ndarray | int = 0) -> np.ndarray:
+    """Place of words or word pairs in a filter, from the hashes of the words."""
     seed = np.uint64(xxhash.xxh3_64_intdigest(lang.encode()))
-    mixed = (first * np.uint64(0x9E3779B97F4A7C15) + second + seed) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (first * np.uint64(0x9E3779B97F4A7C15) + np.uint64(second) + seed) * np.uint64(0xBF58476D1CE4E5B9)
     return (mixed >> np.uint64(40)).astype(np.int64) % FILTER_BITS
 
 
 class _Counter:
-    """Counts n-grams of one language and turns them into stripes."""
+    """Counts n-grams of one language and turns them into stripes. ``frequent`` is a filter of the
+    n-grams one word shorter than the shortest of ``sizes``."""
 
     def __init__(self, lang: str, sizes: tuple[int, ...], frequent: np.ndarray | None):
         self.lang, self.sizes, self.frequent = lang, sizes, frequent
@@ -97,14 +99,17 @@ class _Counter:
             counts = np.bincount(ids)
             counts[0] = len(at)  # the full stop stands for all words
             yield self._batch(spelled, hashes, np.zeros((len(names), 0), np.int64), np.arange(len(names)), np.zeros(len(names), np.int64), counts)
-        if self.frequent is not None:
-            linked = np.append(self.frequent[_pair_slots(self.lang, hashes[ids[:-1]], hashes[ids[1:]])], False)
+            return
+        known = self.sizes[0] - 1
+        if known == 1:
+            passes = self.frequent[_slots(self.lang, hashes)][ids]
+            at = at[passes[at]]
+        else:
+            passes = np.append(self.frequent[_slots(self.lang, hashes[ids[:-1]], hashes[ids[1:]])], False)
         prefix = ids[at]
         for size in range(2, max(self.sizes) + 1):
             fits = at + size - 1 < len(ids)
-            fits[fits] = ids[at[fits] + size - 1] > 0
-            if self.frequent is not None:
-                fits[fits] = linked[at[fits] + size - 2]
+            fits[fits] = (ids[at[fits] + size - 1] > 0) & passes[at[fits] + size - known]
             at, prefix = at[fits], prefix[fits]
             if not len(at):
                 return
@@ -161,18 +166,18 @@ def merged(stripes: DataFrame, least_count: int) -> DataFrame:
     return sums.select("lang", F.concat("prefix", F.array("following")).alias("words"), "n")
 
 
-def _pair_filter(pairs: DataFrame) -> np.ndarray:
-    """A bitmap of ``FILTER_BITS`` bits with those of all given pairs set."""
+def _filter(phrases: DataFrame, size: int) -> np.ndarray:
+    """A bitmap of ``FILTER_BITS`` bits with those of all given phrases of one or two words set."""
 
     def places(batches):
         for batch in batches:
-            langs, pairs = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            langs, phrases = batch.column(0).to_pylist(), batch.column(1).to_pylist()
             for lang in set(langs):
-                hashes = _word_hash([w for of, pair in zip(langs, pairs) if of == lang for w in pair])
-                slots = np.unique(_pair_slots(lang, hashes[::2], hashes[1::2]))
+                hashes = _word_hash([w for of, words in zip(langs, phrases) if of == lang for w in words])
+                slots = np.unique(_slots(lang, hashes[::size], hashes[1::2] if size == 2 else 0))
                 yield pa.RecordBatch.from_arrays([pa.array(slots // 64), pa.array(slots % 64)], names=["place", "bit"])
 
-    words = pairs.selectExpr("lang", "transform(words, w -> CAST(w AS BINARY)) AS words").mapInArrow(places, "place long, bit long")
+    words = phrases.selectExpr("lang", "transform(words, w -> CAST(w AS BINARY)) AS words").mapInArrow(places, "place long, bit long")
     bits = words.groupBy("place").agg(F.expr("bit_or(shiftleft(1L, CAST(bit AS INT)))").alias("bits")).toPandas()
     out = np.zeros(FILTER_BITS // 64, np.int64)
     out[bits["place"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64)
@@ -183,9 +188,11 @@ def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT) -> DataFrame:
     """(lang, words, n) of all phrases of one to four words with at least ``least_count``
     occurrences; the phrase of a single full stop has the number of all words."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
-    short = materialize(merged(_stripes(texts, (1, 2)), least_count))
-    frequent = docs.sparkSession.sparkContext.broadcast(_pair_filter(short.where(F.size("words") == 2)))
-    return short.unionByName(materialize(merged(_stripes(texts, (3, 4), frequent), least_count)))
+    share = docs.sparkSession.sparkContext.broadcast
+    words = materialize(merged(_stripes(texts, (1,)), least_count))
+    pairs = materialize(merged(_stripes(texts, (2,), share(_filter(words, 1))), least_count))
+    longer = materialize(merged(_stripes(texts, (3, 4), share(_filter(pairs, 2))), least_count))
+    return words.unionByName(pairs).unionByName(longer)
 
 
 def _long(name: str) -> Column:
