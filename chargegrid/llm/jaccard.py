@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,6 +27,7 @@ from chargegrid.session import materialize, new_run_dir, remove_run_dir, saved
 SHINGLE_WORDS = 5
 PERCENT = 80  # least similarity: intersection to union
 ROUNDS = 3  # comparisons of each set with one likely partner, before all that are left
+SEEN_SETS = 100_000  # sets that a task remembers in order not to repeat their signatures
 SKETCH_WORDS = 16  # 64-bit words of the parity sketch
 
 _MIX = [np.uint64(x) for x in (0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0x9E3779B97F4A7C15)]
@@ -51,7 +53,8 @@ def shingle_set(text: str | None, shingle_words: int = SHINGLE_WORDS) -> np.ndar
     out = np.full(len(words) - size + 1, size, np.uint64)
     for k in range(size):
         out = out * _MIX[2] + hashes[k : len(words) - size + 1 + k]
-    return np.unique(_mixed(out))
+    out = np.sort(_mixed(out))
+    return out[np.append(True, out[1:] != out[:-1])]
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int = PERCENT) -> bool:
@@ -93,11 +96,11 @@ def signatures(elements: np.ndarray, ends: np.ndarray, percent: int = PERCENT) -
         if k == 0:
             continue  # only equal sets are similar here
         parts = k + 2 + k // 24
-        seeded = _mixed(elements + np.uint64(band * 2 + 1))
+        seeded = np.sort(_mixed(elements + np.uint64(band * 2 + 1)))
         place = ((seeded >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        sums, filled = np.zeros(parts, np.uint64), np.zeros(parts, bool)
-        np.add.at(sums, place.astype(np.int64), _mixed(seeded))
-        filled[place.astype(np.int64)] = True
+        bounds = np.searchsorted(place, np.arange(parts + 1, dtype=np.uint64))
+        sums = np.diff(np.append(np.uint64(0), np.cumsum(_mixed(seeded)))[bounds])  # wraps around
+        filled = bounds[1:] > bounds[:-1]
         tags = _mixed(np.arange(parts, dtype=np.uint64) + np.uint64(band << 32))
         out.append(_mixed(sums + tags)[filled])
         partner = size * 100 // percent if band == own else min(top, size)
@@ -116,14 +119,26 @@ def parity_sketch(elements: np.ndarray) -> np.ndarray:
 # ---------------------------------------------------------------- Spark jobs
 
 
+def _digest(elements: np.ndarray) -> bytes:
+    return xxhash.xxh3_128_digest(elements.tobytes())
+
+
+def _short(digest: bytes) -> int:
+    """Half of a set's key. It names sets where mistaking one for another only costs a comparison."""
+    return int.from_bytes(digest[:8], "little", signed=True)
+
+
 def _set_keys(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """(doc_id, row_key, n_shingles, set_key) of every document. Equal sets have equal keys; a
-    document without words has a NULL key."""
+    """(doc_id, row_key, n_shingles, set_key, short_key) of every document. Equal sets have equal
+    keys; a document without words has NULL keys."""
 
-    @F.pandas_udf("n_shingles long, set_key binary")
+    @F.pandas_udf("n_shingles long, set_key binary, short_key long")
     def made(texts: pd.Series) -> pd.DataFrame:
-        sets = [shingle_set(text, shingle_words) for text in texts]
-        return pd.DataFrame({"n_shingles": [len(s) for s in sets], "set_key": [xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets]})
+        rows = []
+        for elements in (shingle_set(text, shingle_words) for text in texts):
+            digest = _digest(elements)
+            rows.append((len(elements), digest, _short(digest)) if len(elements) else (0, None, None))
+        return pd.DataFrame(rows, columns=["n_shingles", "set_key", "short_key"]).astype({"short_key": "Int64"})
 
     return docs.select("doc_id", _row_key(), made("text").alias("made")).select("doc_id", "row_key", "made.*")
 
@@ -132,14 +147,26 @@ def _row_key() -> Column:
     return F.xxhash64("doc_id", "text").alias("row_key")
 
 
-def _signatures_of(shingle_words: int, percent: int):
+def _signature_rows(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """(signature, short_key) of the documents' sets. A task gives the copies it meets once."""
     ends = band_ends(percent)
 
-    @F.pandas_udf("array<long>")
-    def made(texts: pd.Series) -> pd.Series:
-        return pd.Series([signatures(shingle_set(t, shingle_words), ends, percent).view(np.int64) for t in texts])
+    def emit(batches):
+        seen = set()
+        for batch in batches:
+            found, keys = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            for text in batch.column(0):
+                elements = shingle_set(text.as_py(), shingle_words)
+                key = _short(_digest(elements))
+                if key not in seen:
+                    seen.add(key)
+                    found.append(signatures(elements, ends, percent))
+                    keys.append(np.full(len(found[-1]), key))
+            if len(seen) > SEEN_SETS:
+                seen.clear()
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64)), pa.array(np.concatenate(keys))], names=["signature", "short_key"])
 
-    return made
+    return docs.select("text").mapInArrow(emit, "signature long, short_key long")
 
 
 def _sketch_of(shingle_words: int):
@@ -212,15 +239,16 @@ def _pairs_left(members: DataFrame, sketches: DataFrame, percent: int) -> DataFr
 
 def similar_set_links(docs: DataFrame, sets: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """(a, b): ids of similar sets, enough of them to connect all that are similar. ``sets`` names
-    a document for each set: (set_id, row_key, n_shingles)."""
-    texts = docs.select(_row_key(), "text").join(sets, "row_key")
+    a document for each set: (set_id, short_key, row_key, n_shingles)."""
     # Signatures move once; the search for shared ones and the selection read the same shuffle.
-    rows = texts.select("set_id", F.explode(_signatures_of(shingle_words, percent)("text")).alias("signature")).repartition("signature")
-    shared = rows.groupBy("signature").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b")).where("a < b").select("signature")
-    members = materialize(rows.join(shared, "signature", "left_semi").distinct())
+    rows = _signature_rows(docs, shingle_words, percent).repartition("signature")
+    shared = rows.groupBy("signature").agg(F.min("short_key").alias("a"), F.max("short_key").alias("b")).where("a < b").select("signature")
+    members = rows.join(shared, "signature", "left_semi").distinct()
+    members = materialize(members.join(sets.select("short_key", "set_id"), "short_key").select("signature", "set_id"))
     folder = new_run_dir(docs.sparkSession, "working")
-    asked = texts.join(members.select("set_id").distinct(), "set_id", "left_semi")
-    texts = saved(asked.groupBy("set_id").agg(F.first("text").alias("text"), F.first("n_shingles").alias("n_shingles")), folder)
+    asked = sets.join(members.select("set_id").distinct(), "set_id", "left_semi")
+    texts = docs.select(_row_key(), "text").join(asked, "row_key")
+    texts = saved(texts.groupBy("set_id").agg(F.first("text").alias("text"), F.first("n_shingles").alias("n_shingles")), folder)
     test = _similar_texts(shingle_words, percent)
 
     def compared(pairs: DataFrame) -> DataFrame:
@@ -250,9 +278,9 @@ def similar_documents(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, perce
     """
     made = materialize(_set_keys(docs, shingle_words))
     sets = made.where("set_key IS NOT NULL").groupBy("set_key").agg(
-        F.min("row_key").alias("row_key"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"))
+        F.min("row_key").alias("row_key"), F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("short_key").alias("short_key"))
     sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
-    parts = connected_components(similar_set_links(docs, sets.select("set_id", "row_key", "n_shingles"), shingle_words, percent))
+    parts = connected_components(similar_set_links(docs, sets.select("set_id", "short_key", "row_key", "n_shingles"), shingle_words, percent))
     named = sets.join(parts, F.col("set_id") == F.col("node"), "left").select("set_key", F.coalesce("component", "set_id").alias("group"), "first_id")
     least = named.groupBy("group").agg(F.min("first_id").alias("component_id"))
     groups = named.join(least, "group").select("set_key", "component_id")

@@ -1,8 +1,8 @@
 """Phrases of words that keep company, mined from counts of all word n-grams per language.
 
 The counts are kept as stripes: a prefix of words keys a counter of the words that follow it.
-Each task adds up stripes of the texts it reads and ships them whole; stripes of one prefix are
-then merged element by element. One structure so gives the count of every phrase (an element), of
+Each task adds up stripes of the texts it reads and ships them whole, many to a row and written
+out as text; stripes of one prefix are then merged element by element. One structure so gives the count of every phrase (an element), of
 its parts, and of the longer phrases that contain it.
 
 Texts are read three times, for words, for pairs, and for triples and quadruples. A phrase can only
@@ -28,11 +28,14 @@ LONGEST = 4
 LEAST_COUNT = 30
 TOP = 2000
 CONTAINED_PERCENT = 80  # a phrase is dropped if a longer one has this share of its occurrences
-HELD_WORDS = 1 << 21  # words a task counts before it ships their stripes
+HELD_WORDS = 1 << 20  # words a task counts before it ships their stripes
 SEGMENT_BYTES = 1 << 22  # long texts are split into words by parts of about this size
 FILTER_BITS = 1 << 24
+ALL_WORDS = "\t"
 STRIPE_PARTS = (256, 16, 1, 1)  # parts of a stripe by the length of its prefix; a short one has many words after it
-STRIPES = "lang string, prefix array<string>, part int, following array<string>, counts array<long>"
+BUCKETS = 4096  # stripes of a bucket travel together
+# Lines of 'prefix.word:count word:count ...'; no word holds any of these marks.
+STRIPES = "lang string, bucket int, stripes string"
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _TO_WORDS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t" + _BREAKS, b"abcdefghijklmnopqrstuvwxyz " + b"." * len(_BREAKS))
@@ -97,8 +100,9 @@ class _Counter:
         at = np.flatnonzero(ids)
         if 1 in self.sizes:
             counts = np.bincount(ids)
-            counts[0] = len(at)  # the full stop stands for all words
-            yield self._batch(spelled, hashes, np.zeros((len(names), 0), np.int64), np.arange(len(names)), np.zeros(len(names), np.int64), counts)
+            counts[0] = len(at)  # of all words, which go by a name that no word has
+            yield self._batch(pa.concat_arrays([pa.array([ALL_WORDS]), spelled[1:]]), hashes, np.zeros((len(names), 0), np.int64),
+                              np.arange(len(names)), np.zeros(len(names), np.int64), counts)
             return
         known = self.sizes[0] - 1
         if known == 1:
@@ -124,18 +128,26 @@ class _Counter:
         """Stripes of n-grams given by the words they begin with, their last word, a number for
         each prefix, and their counts."""
         width = begins.shape[1]
-        part = (hashes[last] % np.uint64(STRIPE_PARTS[width])).astype(np.int64)
-        order = np.lexsort((part, prefix))
-        begins, last, prefix, part, counts = (x[order] for x in (begins, last, prefix, part, counts))
-        new = np.flatnonzero(np.append(True, (prefix[1:] != prefix[:-1]) | (part[1:] != part[:-1])))
-        ends = pa.array(np.append(new, len(last)).astype(np.int32))
+        mixed = hashes[last] % np.uint64(STRIPE_PARTS[width])
+        for k in range(width):
+            mixed = mixed * np.uint64(0x9E3779B97F4A7C15) + hashes[begins[:, k]]
+        bucket = ((mixed * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(40)).astype(np.int64) % BUCKETS
+        order = np.lexsort((prefix, bucket))
+        begins, last, prefix, bucket, counts = (x[order] for x in (begins, last, prefix, bucket, counts))
+        other = np.append(True, bucket[1:] != bucket[:-1])
+        new = np.flatnonzero(other | np.append(True, prefix[1:] != prefix[:-1]))
+        entries = pc.binary_join_element_wise(spelled.take(pa.array(last)), pa.array(counts).cast(pa.string()), ":")
+        entries = pc.binary_join(_lists(new, entries), " ")
+        prefixes = pc.binary_join_element_wise(*(spelled.take(pa.array(begins[new, k])) for k in range(width)), " ") if width else pa.array([""] * len(new))
+        lines = pc.binary_join_element_wise(prefixes, entries, ".")
+        rows = np.flatnonzero(other[new])
         return pa.RecordBatch.from_arrays([
-            pa.array([self.lang] * len(new), pa.string()),
-            pa.ListArray.from_arrays(pa.array((np.arange(len(new) + 1) * width).astype(np.int32)), spelled.take(pa.array(begins[new].ravel()))),
-            pa.array(part[new].astype(np.int32)),
-            pa.ListArray.from_arrays(ends, spelled.take(pa.array(last))),
-            pa.ListArray.from_arrays(ends, pa.array(counts.astype(np.int64))),
-        ], names=["lang", "prefix", "part", "following", "counts"])
+            pa.array([self.lang] * len(rows), pa.string()), pa.array(bucket[new][rows].astype(np.int32)), pc.binary_join(_lists(rows, lines), "\n"),
+        ], names=["lang", "bucket", "stripes"])
+
+
+def _lists(starts: np.ndarray, values: pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(np.append(starts, len(values)).astype(np.int32)), values)
 
 
 def _stripes(texts: DataFrame, sizes: tuple[int, ...], frequent=None) -> DataFrame:
@@ -159,11 +171,13 @@ def _stripes(texts: DataFrame, sizes: tuple[int, ...], frequent=None) -> DataFra
 
 def merged(stripes: DataFrame, least_count: int) -> DataFrame:
     """(lang, words, n): stripes added up element by element, without rare phrases. Stripes move
-    whole; the parts of one prefix are counted where they arrive."""
-    dealt = stripes.repartition("lang", "prefix", "part")
-    each = dealt.select("lang", "prefix", "part", F.inline(F.arrays_zip("following", "counts")))
-    sums = each.groupBy("lang", "prefix", "part", "following").agg(F.sum("counts").alias("n")).where(F.col("n") >= least_count)
-    return sums.select("lang", F.concat("prefix", F.array("following")).alias("words"), "n")
+    whole and are counted where they arrive."""
+    lines = stripes.repartition("lang", "bucket").select("lang", "bucket", F.explode(F.split("stripes", "\n")).alias("line"))
+    lines = lines.select("lang", "bucket", F.substring_index("line", ".", 1).alias("prefix"), F.explode(F.split(F.substring_index("line", ".", -1), " ")).alias("entry"))
+    each = lines.select("lang", "bucket", "prefix", F.substring_index("entry", ":", 1).alias("following"), F.substring_index("entry", ":", -1).cast("long").alias("count"))
+    sums = each.groupBy("lang", "bucket", "prefix", "following").agg(F.sum("count").alias("n")).where(F.col("n") >= least_count)
+    words = F.when(F.col("prefix") == "", F.array("following")).otherwise(F.split(F.concat_ws(" ", "prefix", "following"), " "))
+    return sums.select("lang", words.alias("words"), "n")
 
 
 def _filter(phrases: DataFrame, size: int) -> np.ndarray:
@@ -186,7 +200,7 @@ def _filter(phrases: DataFrame, size: int) -> np.ndarray:
 
 def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT) -> DataFrame:
     """(lang, words, n) of all phrases of one to four words with at least ``least_count``
-    occurrences; the phrase of a single full stop has the number of all words."""
+    occurrences; the phrase ``ALL_WORDS`` has the number of all words."""
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.col("text").cast("binary").alias("text"))
     share = docs.sparkSession.sparkContext.broadcast
     words = materialize(merged(_stripes(texts, (1,)), least_count))
@@ -226,5 +240,5 @@ def collocations(docs: DataFrame, top: int = TOP, least_count: int = LEAST_COUNT
     kept = kept.where(F.col("longer").isNull() | (_long("longer") * 100 < _long("a") * CONTAINED_PERCENT))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
     ranked = kept.withColumn("rank", rank.cast("long")).where(F.col("rank") <= top)
-    totals = counts.where(F.expr("words = array('.')")).select("lang", "n")
+    totals = counts.where(F.col("words")[0] == ALL_WORDS).select("lang", "n")
     return ranked.join(totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
