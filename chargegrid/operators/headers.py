@@ -32,23 +32,25 @@ def header_cells(records: DataFrame, no_col: str, header_no) -> DataFrame:
 
 
 def name_dictionary(cells: DataFrame) -> DataFrame:
-    """(raw, name, ci, ti, label, measure) once per distinct raw header text: the loader
-    name, its code-family index as a code or type column, and its payer label and measure.
-    Header texts repeat across files, so the rules run once per distinct text."""
+    """(raw, name, ci, ti, label, measure, bounded, payer, plan) once per distinct raw header text:
+    the loader name, its code-family number as a code or type column, its payer label and measure,
+    and whether the header itself keeps payer and plan apart, with both. Header texts repeat
+    across files, so the rules run once per distinct text."""
     distinct = cells.select("raw").distinct()
     named = distinct.selectExpr("raw", f"{N.loader_header_name('raw')} AS name")
     return named.selectExpr(
         "raw", "name", f"{N.code_index('name')} AS ci", f"{N.type_index('name')} AS ti",
         f"{N.payer_label('name')} AS label", f"{N.payer_measure('name')} AS measure",
+        f"{N.has_boundary('raw')} AS bounded", f"{N.header_payer('raw')[0]} AS payer", f"{N.header_payer('raw')[1]} AS plan",
     )
 
 
 def loader_names(cells: DataFrame) -> DataFrame:
-    """(path, pos, name, ci, ti, label, measure) in the loader's grammar; dropped (notes)
+    """(path, pos, name, ci, ti, label, ...) in the loader's grammar; dropped (notes)
     columns have no row. NULL header cells count as empty text."""
     cells = cells.selectExpr("path", "pos", "coalesce(raw, '') AS raw")
     named = cells.join(name_dictionary(cells), "raw")
-    return named.filter(F.col("name").isNotNull()).select("path", "pos", "name", "ci", "ti", "label", "measure")
+    return named.filter(F.col("name").isNotNull()).select("path", "pos", "name", "ci", "ti", "label", "measure", "bounded", "payer", "plan")
 
 
 def standardize_headers(records: DataFrame) -> DataFrame:
@@ -97,7 +99,8 @@ def detect_header_row(records: DataFrame, listing: DataFrame, no_col: str = "rec
 
 
 def detect_code_families(names: DataFrame) -> DataFrame:
-    """(path, code_index, code_pos, type_pos) for each indexed code family, leftmost columns."""
+    """(path, code_index, code_pos, type_pos) for each indexed code family, leftmost columns. The
+    index of a family with a number beyond INT is NULL."""
     idx = names.select(
         "path", "pos", F.expr(N.code_index("name")).alias("ci"), F.expr(N.type_index("name")).alias("ti")
     ).filter(F.col("ci").isNotNull() | F.col("ti").isNotNull())
@@ -108,7 +111,7 @@ def detect_code_families(names: DataFrame) -> DataFrame:
             F.min(F.when(F.col("ci").isNotNull(), F.col("pos"))).alias("code_pos"),
             F.min(F.when(F.col("ti").isNotNull(), F.col("pos"))).alias("type_pos"),
         )
-        .select("path", F.col("code_index").cast("int"), F.col("code_pos").cast("int"), F.col("type_pos").cast("int"))
+        .select("path", F.col("code_index").try_cast("int"), F.col("code_pos").cast("int"), F.col("type_pos").cast("int"))
     )
 
 
@@ -193,7 +196,7 @@ def classify_layout(mapped_names: DataFrame, heads: DataFrame) -> DataFrame:
         "name",
         key.alias("key"),
         field.alias("field"),
-        F.when(F.col("name").rlike(code_re), F.regexp_extract("name", code_re, 1).try_cast("int")).alias("ci"),
+        F.when(F.col("name").rlike(code_re), F.regexp_extract("name", code_re, 1).cast("double")).alias("ci"),
     )
     per_file = per_name.groupBy("path").agg(
         F.count_distinct("key").alias("G"),
@@ -216,7 +219,7 @@ def classify_layout(mapped_names: DataFrame, heads: DataFrame) -> DataFrame:
     )
     labelled = per_file.select(
         "path", label.alias("layout"), G.cast("int").alias("payer_groups"), T.cast("int").alias("payer_fields"),
-        M.cast("int").alias("max_code_index"),
+        F.least(M, F.lit(2**31 - 1)).cast("int").alias("max_code_index"),
     )
     text_files = heads.filter(F.col("path").rlike(TEXT_EXTENSIONS_RE)).select("path", "records")
     out = text_files.join(labelled, "path", "left")

@@ -44,14 +44,18 @@ def split_payer_plan(labels: DataFrame, prefixes: list[str], column: str = "labe
     return distinct.select("label", F.expr(payer).alias("payer"), F.expr(plan).alias("plan"))
 
 
-def build_layout(names: DataFrame, headers: DataFrame, prefixes: list[str]) -> DataFrame:
+def build_layout(names: DataFrame, headers: DataFrame, prefixes: list[str], header_boundary: bool = False) -> DataFrame:
     """One row per file: header_no, w, delimiter, pos_<column>, families, groups.
 
-    ``names`` is (path, pos, name, ci, ti, label, measure) for each file's header cells;
+    ``names`` is the output of :func:`chargegrid.operators.headers.loader_names`;
     ``headers`` is (path, header_no, w, delimiter). Header cells are dealt out by file once;
     the named positions, code families and payer groups are then groupings within each
     file, so the work grows with the header's width. The n-th column of a payer label and
     measure belongs to the label's n-th group.
+
+    A label is split into payer and plan by the longest known prefix. With ``header_boundary``,
+    headers that name both in parts of their own are taken at their word, and groups are told
+    apart by payer and plan instead of the label.
     """
     cells = names.repartition("path")
     named = cells.groupBy("path").agg(*[F.min(F.when(F.col("name") == c, F.col("pos"))).alias(f"pos_{c}") for c in NAMED_COLUMNS])
@@ -62,12 +66,19 @@ def build_layout(names: DataFrame, headers: DataFrame, prefixes: list[str]) -> D
         .groupBy("path").agg(F.array_sort(F.collect_list(F.struct("code_index", "code_pos", "type_pos"))).alias("families"))
     )
     payer, plan = split_label("label", prefixes)
+    scoped = cells.where("label IS NOT NULL")
+    if header_boundary:
+        scoped = scoped.withColumns({"payer": F.expr(f"CASE WHEN bounded THEN payer ELSE {payer} END"),
+                                     "plan": F.expr(f"CASE WHEN bounded THEN plan ELSE {plan} END")})
+        scoped = scoped.withColumn("label", F.to_json(F.array("payer", "plan")))
     repeats = Window.partitionBy("path", "label", "measure").orderBy("pos")
+    parts = ("payer", "plan") if header_boundary else (payer, plan)
     groups = (
-        cells.where("label IS NOT NULL").withColumn("occurrence", F.row_number().over(repeats))
+        scoped.withColumn("occurrence", F.row_number().over(repeats))
         .groupBy("path", "label", "occurrence")
-        .agg(*[F.min(F.when(F.col("measure") == m, F.col("pos"))).alias(m) for m in PAYER_MEASURES])
-        .selectExpr("path", "label", "occurrence", f"{payer} AS payer", f"{plan} AS plan", *PAYER_MEASURES)
+        .agg(F.first("payer").alias("payer"), F.first("plan").alias("plan"),
+             *[F.min(F.when(F.col("measure") == m, F.col("pos"))).alias(m) for m in PAYER_MEASURES])
+        .selectExpr("path", "label", "occurrence", f"{parts[0]} AS payer", f"{parts[1]} AS plan", *PAYER_MEASURES)
         .groupBy("path").agg(F.collect_list(F.struct("label", "occurrence", "payer", "plan", *PAYER_MEASURES)).alias("groups"))
     )
     layout = named.join(families, "path", "left").join(groups, "path", "left")
@@ -97,7 +108,7 @@ def code_slots() -> str:
         f"'code', {normalize_cell(_at('f.code_pos'))}, 'code_type', {normalize_cell(_at('f.type_pos'))}))"
     )
     by_name = (
-        "array(named_struct('code_index', CAST(NULL AS INT), "
+        "array(named_struct('code_index', CAST(NULL AS STRING), "
         f"'code', {normalize_cell(_at('pos_code'))}, 'code_type', {normalize_cell(_at('pos_code_type'))}))"
     )
     return f"CASE WHEN size(families) > 0 THEN {per_family} ELSE {by_name} END"
@@ -147,7 +158,7 @@ def with_payers(rows: DataFrame, amounts: bool = True) -> DataFrame:
 
 def unpivot_codes(rows: DataFrame) -> DataFrame:
     """(path, data_no, code_index, code, code_type)."""
-    return with_codes(rows).select("path", "data_no", F.col("code_index").cast("int"), "code", "code_type")
+    return with_codes(rows).select("path", "data_no", F.col("code_index").try_cast("int"), "code", "code_type")
 
 
 def unpivot_payers(rows: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from chargegrid.operators import headers as H
 from chargegrid.operators import reshape as R
 from chargegrid.session import new_run_dir, remove_run_dir, saved
 from chargegrid.sources import price_files as PF
+from chargegrid.sources.large_files import all_records
 
 CSV_GLOB = "*.csv"
 HEAD_RECORDS = 3  # two preamble records and the header
@@ -26,17 +27,20 @@ class Corpus:
     """Derived tables of one landing folder listing (path, modification_time, length, content).
 
     With ``heads_only``, each file is parsed as far as its third non-blank record: enough for
-    headers, layouts, preambles and the gate's verdict, but not for row counts.
+    headers, layouts, preambles and the gate's verdict, but not for row counts. With
+    ``header_boundary``, wide files' own headers split payer and plan where they can.
 
     The tables live in a working folder of their own. Used as a context manager, a corpus
     deletes that folder at the end; results must have been written by then.
     """
 
-    def __init__(self, spark: SparkSession, files: DataFrame, prefixes: list[str] | None = None, heads_only: bool = False):
+    def __init__(self, spark: SparkSession, files: DataFrame, prefixes: list[str] | None = None, heads_only: bool = False,
+                 header_boundary: bool = False):
         self.spark = spark
         self.files = files
         self.prefixes = prefixes or []
         self.heads_only = heads_only
+        self.header_boundary = header_boundary
         self.folder = new_run_dir(spark, "working")
         self.tables = 0
 
@@ -64,14 +68,15 @@ class Corpus:
         """Records of every file, empty-line and dialect markers included.
 
         A file is parsed inside one task (its bytes are one value), in the same pass that
-        profiles its encoding and delimiter, and where the listing has it: file bytes are
-        never shuffled. Whole files' records are then dealt out by (path, record_no), so a
-        file holding a large share of all rows is spread over every task downstream.
+        profiles its encoding and delimiter, and where the listing has it: only the bytes of
+        large files are shuffled, block by block. Whole files' records are then dealt out by
+        (path, record_no), so a file holding a large share of all rows is spread over every
+        task downstream.
         """
         dialects = PF.profile_dialect(self.files.select("path", "length", "content"))
         if self.heads_only:
             return self._keep(PF.parse_records(dialects, kept_limit=HEAD_RECORDS))
-        return self._keep(PF.parse_records(dialects).repartition("path", "record_no"))
+        return self._keep(all_records(self.files).repartition("path", "record_no"))
 
     def records_of(self, glob: str = CSV_GLOB) -> DataFrame:
         return self.records.filter(PF.name_matches(F.col("path"), glob))
@@ -135,7 +140,7 @@ class Corpus:
             info = self.header_info(first, chosen.select("path", F.col("header_record").alias("header_no")))
         info = self._keep(info)
         names = self._keep(self.header_names(info))
-        layout = self._keep(R.build_layout(names, info.drop("cells"), self.prefixes))
+        layout = self._keep(R.build_layout(names, info.drop("cells"), self.prefixes, self.header_boundary))
         return R.data_rows(kept, layout)
 
     def accepted_names(self) -> DataFrame:

@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 from chargegrid.operators import cleaning as C
 from chargegrid.operators import files as FO
 from chargegrid.operators import headers as H
+from chargegrid.operators import hospitals as HO
 from chargegrid.operators import payers as P
 from chargegrid.operators import reconcile as RC
 from chargegrid.operators import reports as RP
 from chargegrid.operators import reshape as R
+from chargegrid.operators import typed as TY
 from chargegrid.plans import loads as L
 from chargegrid.plans.corpus import CSV_GLOB, Corpus
 from chargegrid.schemas import CHARGE_COLUMNS, META_COLUMNS
 from chargegrid.session import new_run_dir, saved, table_path
 from chargegrid.sources import price_files as PF
 from chargegrid.sources import sinks as S
+from chargegrid.sources.large_files import all_records
 from chargegrid.streaming import ingest as ST
 
 
@@ -59,7 +62,7 @@ def profile_delimiter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return PF.scan_csv(_table(spark, tables_dir, "price_files"), CSV_GLOB)
+    return PF.positional(all_records(corpus(spark, tables_dir).files))
 
 
 def scan_head(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -204,6 +207,25 @@ def load_charges(spark: SparkSession, tables_dir: str, target: str | None = None
     return L.current_charges(spark, target).select(*CHARGE_COLUMNS)
 
 
+def payer_plan_boundary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Charge rows as :func:`load_charges` gives them, but with payer and plan split where a wide
+    file's own headers split them."""
+    files = _table(spark, tables_dir, "price_files").where(PF.name_matches(F.col("path"), CSV_GLOB))
+    run = new_run_dir(spark, "payer_plan_boundary")
+    with Corpus(spark, files, _prefixes(spark, tables_dir), header_boundary=True) as c:
+        return saved(c.load_charges(), run)
+
+
+def hospital_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hospitals compared by their negotiated rates for each CPT code, from the raw files that the
+    gate accepts. Copies of a file count once."""
+    files = _table(spark, tables_dir, "price_files").where(PF.name_matches(F.col("path"), CSV_GLOB))
+    files = files.join(HO.one_file_per_content(files), "path", "left_semi")
+    run = new_run_dir(spark, "hospital_price_comparison")
+    with Corpus(spark, files, _prefixes(spark, tables_dir)) as c:
+        return saved(HO.hospital_price_comparison(c.ingest_charges(keep_path=True), c.metadata()), run)
+
+
 def priced_cpt_codes_by_payer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which priced CPT codes each payer and plan has in each file, from the raw files."""
     charges = corpus(spark, tables_dir, True).load_charges()
@@ -384,6 +406,30 @@ def rate_outliers_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RP.rate_outliers(_standardized(spark, tables_dir))
 
 
+def build_typed_charges(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The charges table with types and without repeated rows, kept at ``target``. A later run on
+    one target adds only rows that it does not have."""
+    return _typed(spark, tables_dir, target or new_run_dir(spark, "typed_charges")).drop("row_key")
+
+
+def _typed(spark: SparkSession, tables_dir: str, target: str) -> DataFrame:
+    return L.add_new_rows(TY.typed_charges(_standardized(spark, tables_dir)), target)
+
+
+def charge_consistency_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows of each loaded file whose prices contradict each other, counted by check. The rows
+    are set aside in ``failing``, with the names of the checks they fail."""
+    run = new_run_dir(spark, "charge_consistency_audit")
+    typed = _typed(spark, tables_dir, f"{run}/typed")
+    TY.contradicting_rows(typed).write.parquet(f"{run}/failing")
+    return TY.charge_consistency(typed)
+
+
+def cash_price_advantage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where paying cash costs less than the rate a payer negotiated, how often and by how much."""
+    return TY.cash_price_advantage(TY.typed_charges(_standardized(spark, tables_dir)))
+
+
 # ---------------------------------------------------------------- reconciliation
 
 
@@ -421,6 +467,27 @@ def reconcile_missing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec
 
 
+def backfill_missing_charges(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Load the files that have hospital metadata but no charges, and return the rows added.
+
+    New rows go to ``target``, which extends the charges table; they count from the moment the
+    load is marked. Rejected files are copied to its ``quarantine`` with their reasons. Names
+    count as loaded whatever their case. A later run on one target skips what it holds.
+    """
+    target = target or new_run_dir(spark, "backfill_missing_charges")
+    charges = _charges(spark, tables_dir).select("source_file").unionByName(L.current_charges(spark, target).select("source_file"))
+    missing = RC.reconcile(RC.missing_files(_meta(spark, tables_dir), charges), dedupe_catalog(spark, tables_dir))
+    paths = RC.never_loaded(missing.where(F.col("status") == RC.FOUND).select("path").distinct(), charges)
+    files = _table(spark, tables_dir, "price_files").join(paths, "path", "left_semi")
+    load = L.ingest(spark, files, target, _prefixes(spark, tables_dir))
+    return L.current_charges(spark, target, load).select(*CHARGE_COLUMNS)
+
+
+def hospital_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hospital of the metadata table once, whatever its files and load runs call it."""
+    return HO.hospital_directory(_meta(spark, tables_dir))
+
+
 def disambiguate_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RC.disambiguate_names(_table(spark, tables_dir, "price_files").select("path"))
 

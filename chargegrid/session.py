@@ -19,7 +19,7 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.maxRecordsPerBatch": "64",
 }
 
-OUTPUT_DIR_KEY = "chargegrid.output.dir"
+OUTPUT_DIR_KEY = "spark.chargegrid.output.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "chargegrid", **extra: str) -> SparkSession:
@@ -40,17 +40,16 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 def output_root(spark: SparkSession) -> str:
     """Shared folder for the tables and files that jobs write.
 
-    Taken from ``chargegrid.output.dir``, else the cluster's ``spark.checkpoint.dir``,
-    else the SQL warehouse folder.
+    Taken from ``spark.chargegrid.output.dir``, else the cluster's ``spark.checkpoint.dir``, else
+    the checkpoint folder set on the context, else the SQL warehouse folder. The last always has
+    a value, by default a folder of the local machine, which only a local session can use.
     """
-    for key in (OUTPUT_DIR_KEY, "spark.checkpoint.dir", "spark.sql.warehouse.dir"):
-        value = _conf(spark, key)
-        if value:
-            return value.rstrip("/")
-    value = spark.sparkContext.getCheckpointDir()
-    if value:
-        return value.rstrip("/")
-    raise RuntimeError("no output folder: set chargegrid.output.dir or spark.checkpoint.dir")
+    value = _conf(spark, OUTPUT_DIR_KEY) or _conf(spark, "spark.checkpoint.dir") or spark.sparkContext.getCheckpointDir()
+    if not value:
+        value = _conf(spark, "spark.sql.warehouse.dir")
+        if not spark.sparkContext.master.startswith("local") and (not value or value.startswith("file:")):
+            raise RuntimeError(f"no shared output folder: set {OUTPUT_DIR_KEY} or spark.checkpoint.dir")
+    return value.rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

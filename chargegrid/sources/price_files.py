@@ -18,6 +18,7 @@ from __future__ import annotations
 import codecs
 import csv
 import io
+import itertools
 import sys
 
 import pyarrow as pa
@@ -71,7 +72,7 @@ def glob_to_regex(glob: str) -> str:
             out.append(".")
         else:
             out.append("\\Q" + ch + "\\E")
-    return "^" + "".join(out) + "$"
+    return "(?s)\\A" + "".join(out) + "\\z"
 
 
 def name_matches(path: Column, glob: str) -> Column:
@@ -230,50 +231,36 @@ def _records_of(content: bytes, encoding: str, has_bom: bool, delimiter: str, li
             kept_no += 1
 
 
-def _parse_batches(batches, limit, kept_limit):
+_ARROW_RECORDS = pa.schema([
+    ("path", pa.string()), ("record_no", pa.int64()), ("kept_no", pa.int64()), ("cells", pa.list_(pa.string())), ("width", pa.int32()),
+])
+
+
+def _record_rows(path, content: bytes, encoding: str, has_bom: bool, delimiter: str, limit=None, kept_limit=None, mark=True):
+    """Rows of one file: with ``mark`` first a dialect marker (width -1), so that one pass over the
+    bytes serves both the per-file dialect table and the records."""
+    if mark:
+        yield path, None, None, [encoding, "true" if has_bom else "false", delimiter], DIALECT_MARKER
+    for record in _records_of(content, encoding, has_bom, delimiter or ",", limit, kept_limit):
+        yield path, *record
+
+
+def _in_batches(rows):
     csv.field_size_limit(sys.maxsize)
     codecs.register_error("single_bytes", _as_single_bytes)
-    out = {"path": [], "record_no": [], "kept_no": [], "cells": [], "width": []}
-
-    def flush():
-        batch = pa.RecordBatch.from_pydict(
-            out,
-            schema=pa.schema([
-                ("path", pa.string()),
-                ("record_no", pa.int64()),
-                ("kept_no", pa.int64()),
-                ("cells", pa.list_(pa.string())),
-                ("width", pa.int32()),
-            ]),
-        )
-        for v in out.values():
-            v.clear()
-        return batch
-
-    for batch in batches:
-        cols = batch.to_pydict()
-        for path, content, enc, bom, delim in zip(
-            cols["path"], cols["content"], cols["encoding"], cols["has_bom"], cols["delimiter"]
-        ):
-            if content is None:
-                continue
-            # A dialect marker row first (width -1), so one pass over the bytes serves both the
-            # per-file dialect table and the records.
-            out["path"].append(path)
-            out["record_no"].append(None)
-            out["kept_no"].append(None)
-            out["cells"].append([enc, "true" if bom else "false", delim])
-            out["width"].append(DIALECT_MARKER)
-            for record_no, kept_no, cells, width in _records_of(content, enc, bool(bom), delim or ",", limit, kept_limit):
-                out["path"].append(path)
-                out["record_no"].append(record_no)
-                out["kept_no"].append(kept_no)
-                out["cells"].append(cells)
-                out["width"].append(width)
-                if len(out["path"]) >= _BATCH_ROWS:
-                    yield flush()
-    if out["path"]:
-        yield flush()
+    while held := list(itertools.islice(rows, _BATCH_ROWS)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*held), _ARROW_RECORDS)], schema=_ARROW_RECORDS)
+
+
+def record_batches(path: str, content: bytes, encoding: str, has_bom: bool, delimiter: str, mark: bool):
+    """Arrow batches with the records of one file or part of a file."""
+    return _in_batches(_record_rows(path, content, encoding, has_bom, delimiter, mark=mark))
+
+
+def _parse_batches(batches, limit, kept_limit):
+    files = (row for batch in batches for row in batch.to_pylist() if row["content"] is not None)
+    return _in_batches(row for f in files for row in _record_rows(
+        f["path"], f["content"], f["encoding"], bool(f["has_bom"]), f["delimiter"], limit, kept_limit))
 
 
 def dialect_rows(records: DataFrame) -> DataFrame:
@@ -305,7 +292,12 @@ def scan_csv(files: DataFrame, name_glob: str = "*.csv", positions: list[int] |
     With ``positions``, cells keeps only those 0-based positions (NULL where a record is
     shorter); width stays the record's own field count.
     """
-    recs = scan_records(files, name_glob).filter(F.col("record_no").isNotNull())
+    return positional(scan_records(files, name_glob), positions)
+
+
+def positional(records: DataFrame, positions: list[int] | None = None) -> DataFrame:
+    """Records without markers, as :func:`scan_csv` gives them."""
+    recs = records.filter(F.col("record_no").isNotNull())
     cells = F.col("cells")
     if positions is not None:
         cells = F.array(*[F.get(F.col("cells"), p) for p in positions])

@@ -29,7 +29,7 @@ def spark(scratch):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "8g",
             "spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
-            "chargegrid.output.dir": os.path.join(scratch, "out"),
+            "spark.chargegrid.output.dir": os.path.join(scratch, "out"),
         },
     )
     s.sparkContext.setLogLevel("ERROR")

@@ -137,8 +137,8 @@ def test_text_past_the_profiled_head_is_kept(spark):
     assert "Cl\xednica \xd1and\xfa" in {r[1] for r in _charges(spark, [("/l/a/late.csv", accented)])}
 
 
-def test_code_column_with_a_date_for_its_number_stops_nothing(spark):
+def test_code_family_may_have_a_date_for_its_number(spark):
     odd = WIDE.replace(b"code|2,code|2|type", b"code|20250131123,code|20250131123|type")
     rows = _charges(spark, [("/l/a/odd.csv", odd), ("/l/a/wide.csv", WIDE)])
     assert {r[1:] for r in rows if r[0] == "wide.csv"} == WIDE_EXPECTED
-    assert {r[2] for r in rows if r[0] == "odd.csv"} == {"20610"}
+    assert {r[1:] for r in rows if r[0] == "odd.csv"} == WIDE_EXPECTED
