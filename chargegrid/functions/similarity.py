@@ -73,6 +73,16 @@ def token_set_ratio(a: str, b: str) -> float:
     return best
 
 
+def token_set_udf(threshold: float):
+    """pandas UDF: the token-set ratio of each pair of keys, 0 where it cannot reach the threshold."""
+
+    @F.pandas_udf(T.DoubleType())
+    def udf(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([token_set_ratio(x, y) if token_set_bound(x, y) >= threshold else 0.0 for x, y in zip(a, b)], dtype=float)
+
+    return udf
+
+
 _BEST = T.StructType([
     T.StructField("pos", T.IntegerType()),
     T.StructField("score", T.DoubleType()),

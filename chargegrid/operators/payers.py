@@ -2,8 +2,8 @@
 
 The expensive part (token-set similarity) depends only on a name's normalized key, so it
 runs once per distinct key, in a pandas UDF that scores the key against the canonical
-list. The canonical list is a small dictionary (its size is checked before it is shipped
-to the tasks). Results come back to the charge rows through a join on the raw payer name with
+list. A canonical list of checked size is shipped to the tasks; a longer one stays a table, and
+only names that share rare words or letters are scored. Results come back to the charge rows through a join on the raw payer name with
 a mapping that has been written first: Spark knows its size, broadcasts it when it is small,
 so that charge rows stay where they are, and splits hot payer names when it is not.
 """
@@ -18,9 +18,12 @@ from chargegrid.functions.names import payer_key
 from chargegrid.functions.similarity import best_payer_udf
 from chargegrid.functions.text import ident, title_case
 from chargegrid.operators.reshape import MAX_DICTIONARY_ROWS
+from chargegrid.operators.similar_names import best_matches
 from chargegrid.schemas import CHARGE_COLUMNS
 from chargegrid.session import new_run_dir, saved
 
+Canonical = list[tuple[str, str]] | DataFrame
+
 THRESHOLD = 90
 LEARNED_CANONICAL_SIZE = 200
 
@@ -49,23 +52,28 @@ def rule_keys(rules: DataFrame) -> DataFrame:
     return keyed.groupBy("rule_key").agg(F.max_by("canonical_name", "ord").alias("rule_match"))
 
 
-def canonical_keys(canonical: DataFrame, name_col: str = "name", ord_col: str = "ord") -> list[tuple[str, str]]:
-    """[(key, display name)] in tie-break order. Names that normalize alike keep the lowest
-    position and the highest position's name. The list is a bounded dictionary."""
+def canonical_keys(canonical: DataFrame, name_col: str = "name", ord_col: str = "ord", limit: int = MAX_DICTIONARY_ROWS) -> Canonical:
+    """Keys and display names in tie-break order: a list of (key, name), or a table of (key, place,
+    name) if there are more than ``limit``. Names that normalize alike keep the lowest position
+    and the highest position's name."""
     keyed = canonical.select(F.expr(payer_key(ident(name_col))).alias("key"), F.col(ord_col).alias("ord"), F.col(name_col).alias("name"))
     merged = keyed.groupBy("key").agg(F.min("ord").alias("place"), F.max_by("name", "ord").alias("name"))
-    rows = merged.orderBy("place").limit(MAX_DICTIONARY_ROWS + 1).collect()
-    if len(rows) > MAX_DICTIONARY_ROWS:
-        raise ValueError(f"canonical payer list has more than {MAX_DICTIONARY_ROWS} names")
-    return [(r["key"], r["name"]) for r in rows]
+    rows = merged.orderBy("place").limit(limit + 1).collect()
+    return merged if len(rows) > limit else [(r["key"], r["name"]) for r in rows]
 
 
-def fuzzy_key_matches(keys: DataFrame, canon: list[tuple[str, str]], threshold: float = THRESHOLD) -> DataFrame:
+def fuzzy_key_matches(keys: DataFrame, canon: Canonical, threshold: float = THRESHOLD) -> DataFrame:
     """(payer_key, fuzzy_match, fuzzy_score) for distinct keys: the best canonical name by
-    token-set ratio, ties to the earliest; below the threshold, or for an empty key, NULL and 0."""
+    token-set ratio, ties to the earliest; below the threshold, or for an empty key, NULL and 0.
+    A short canonical list is scored in full, a long one is joined first on what similar names
+    share."""
+    distinct = keys.select("payer_key").distinct()
+    if isinstance(canon, DataFrame):
+        best = best_matches(distinct.select(F.col("payer_key").alias("key")), canon, threshold)
+        return distinct.join(best, F.col("payer_key") == F.col("key"), "left").select(
+            "payer_key", F.col("name").alias("fuzzy_match"), F.coalesce(F.floor("score"), F.lit(0)).cast("int").alias("fuzzy_score"))
     ckeys = [k for k, _ in canon]
     names = F.array(*[F.lit(n) for _, n in canon]) if canon else F.array().cast("array<string>")
-    distinct = keys.select("payer_key").distinct()
     scored = distinct.withColumn(
         "best", F.when(F.col("payer_key") != "", best_payer_udf(ckeys, threshold)(F.col("payer_key")))
     )
@@ -77,7 +85,7 @@ def fuzzy_key_matches(keys: DataFrame, canon: list[tuple[str, str]], threshold:
     )
 
 
-def key_mapping(keys: DataFrame, rules: DataFrame, canon: list[tuple[str, str]], threshold: float = THRESHOLD) -> DataFrame:
+def key_mapping(keys: DataFrame, rules: DataFrame, canon: Canonical, threshold: float = THRESHOLD) -> DataFrame:
     """(payer_key, is_rule, payer_match, match_score) for distinct keys: rules first, then fuzzy
     scoring of the keys no rule covers."""
     distinct = keys.select("payer_key").distinct()
@@ -94,7 +102,7 @@ def key_mapping(keys: DataFrame, rules: DataFrame, canon: list[tuple[str, str]],
     )
 
 
-def name_mapping(charges: DataFrame, rules: DataFrame, canon: list[tuple[str, str]], column: str = "payer_name",
+def name_mapping(charges: DataFrame, rules: DataFrame, canon: Canonical, column: str = "payer_name",
                  threshold: float = THRESHOLD, include_null: bool = False) -> DataFrame:
     """(payer_name, payer_norm, is_rule, payer_canonical, match_score), one row per distinct
     raw name (and one for NULL when ``include_null``)."""
@@ -121,7 +129,7 @@ def match_payer_rules(charges: DataFrame, rules: DataFrame) -> DataFrame:
     return hits.select("payer_name", F.col("rule_match").alias("payer_match"), F.lit(100).alias("match_score"))
 
 
-def match_payer_fuzzy(charges: DataFrame, rules: DataFrame, canon: list[tuple[str, str]], threshold: float = THRESHOLD) -> DataFrame:
+def match_payer_fuzzy(charges: DataFrame, rules: DataFrame, canon: Canonical, threshold: float = THRESHOLD) -> DataFrame:
     """(payer_name, payer_key, payer_match, match_score) for distinct names without a rule hit."""
     names = distinct_values(charges, "payer_name").withColumnRenamed("value", "payer_name")
     keyed = names.select("payer_name", F.expr(payer_key("payer_name")).alias("payer_key"))
@@ -136,12 +144,12 @@ def match_payer_fuzzy(charges: DataFrame, rules: DataFrame, canon: list[tuple[st
     )
 
 
-def build_payer_mapping(charges: DataFrame, rules: DataFrame, canon: list[tuple[str, str]], threshold: float = THRESHOLD) -> DataFrame:
+def build_payer_mapping(charges: DataFrame, rules: DataFrame, canon: Canonical, threshold: float = THRESHOLD) -> DataFrame:
     """(payer_name, payer_norm, payer_canonical, match_score) for distinct non-NULL names."""
     return name_mapping(charges, rules, canon, threshold=threshold).drop("is_rule")
 
 
-def standardize_payers(charges: DataFrame, rules: DataFrame, canon: list[tuple[str, str]], column: str = "payer_name",
+def standardize_payers(charges: DataFrame, rules: DataFrame, canon: Canonical, column: str = "payer_name",
                        threshold: float = THRESHOLD, replace: bool = False,
                        out_cols: tuple[str, str, str] = ("payer_clean", "payer_match", "match_score")) -> DataFrame:
     """Every row with its normalized key, canonical match and score added.
