@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -240,10 +240,10 @@ def _pairs_left(members: DataFrame, sketches: DataFrame, percent: int) -> DataFr
 def similar_set_links(docs: DataFrame, sets: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
     """(a, b): ids of similar sets, enough of them to connect all that are similar. ``sets`` names
     a document for each set: (set_id, short_key, row_key, n_shingles)."""
-    # Signatures move once; the search for shared ones and the selection read the same shuffle.
-    rows = _signature_rows(docs, shingle_words, percent).repartition("signature")
-    shared = rows.groupBy("signature").agg(F.min("short_key").alias("a"), F.max("short_key").alias("b")).where("a < b").select("signature")
-    members = rows.join(shared, "signature", "left_semi").distinct()
+    # Signatures move once: those of one set only go where they arrive, and the rest stay.
+    same = Window.partitionBy("signature")
+    rows = _signature_rows(docs, shingle_words, percent).withColumns({"a": F.min("short_key").over(same), "b": F.max("short_key").over(same)})
+    members = rows.where("a < b").select("signature", "short_key").distinct()
     members = materialize(members.join(sets.select("short_key", "set_id"), "short_key").select("signature", "set_id"))
     folder = new_run_dir(docs.sparkSession, "working")
     asked = sets.join(members.select("set_id").distinct(), "set_id", "left_semi")
