@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chargegrid.functions.text import decimal_text, strip_ws
 from chargegrid.operators.components import connected_components
 from chargegrid.schemas import META_COLUMNS
+from chargegrid.session import materialize
 
 DIRECTORY_FIELDS = ["hospital_name", "hospital_location", "hospital_address", "license_number"]
 
@@ -52,7 +53,11 @@ def hospital_directory(meta: DataFrame) -> DataFrame:
     Values are counted per hospital before they are compared, so a hospital with very many rows
     costs one task no more than its distinct values.
     """
-    rows = hospital_rows(meta)
+    return _shown(hospital_rows(meta)).drop("hospital")
+
+
+def _shown(rows: DataFrame) -> DataFrame:
+    """The directory's row of each ``hospital`` in ``rows``."""
     values = F.array(
         *[F.struct(F.lit(c).alias("field"), _filled(c).alias("value")) for c in DIRECTORY_FIELDS],
         F.struct(F.lit("source_file").alias("field"), F.lower(_filled("source_file")).alias("value")),
@@ -65,7 +70,22 @@ def hospital_directory(meta: DataFrame) -> DataFrame:
     return counts.groupBy("hospital").agg(
         *[most_frequent(c) for c in DIRECTORY_FIELDS],
         F.sum(F.when(F.col("field") == "row", F.col("n"))).alias("meta_rows"),
-        F.count_if(F.col("field") == "source_file").alias("files")).drop("hospital")
+        F.count_if(F.col("field") == "source_file").alias("files"))
+
+
+def charges_with_hospital(charges: DataFrame, meta: DataFrame) -> DataFrame:
+    """Every charge row with ``hospitals``, the number of hospitals whose metadata names its file
+    (trimmed, ignoring case), and the directory's fields of the hospital where there is just one.
+
+    Hospitals are first counted per file name, so the charges meet one small row for each name.
+    """
+    rows = materialize(hospital_rows(meta))
+    owners = rows.select(F.lower(_filled("source_file")).alias("file"), "hospital").where("file IS NOT NULL").distinct()
+    files = owners.groupBy("file").agg(F.count("*").alias("hospitals"), F.min("hospital").alias("hospital"))
+    only = F.when(F.col("hospitals") == 1, F.col("hospital"))
+    files = files.withColumn("hospital", only).join(_shown(rows).select("hospital", *DIRECTORY_FIELDS), "hospital", "left").drop("hospital")
+    named = charges.withColumn("file", F.lower(_filled("source_file"))).join(files, "file", "left")
+    return named.select(*charges.columns, F.coalesce("hospitals", F.lit(0)).cast("long").alias("hospitals"), *DIRECTORY_FIELDS)
 
 
 def one_file_per_content(files: DataFrame) -> DataFrame:

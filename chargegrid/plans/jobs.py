@@ -12,15 +12,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chargegrid.functions.text import decimal_text
 from chargegrid.operators import cleaning as C
 from chargegrid.operators import files as FO
 from chargegrid.operators import headers as H
 from chargegrid.operators import hospitals as HO
 from chargegrid.operators import payers as P
+from chargegrid.operators import price_index as PI
 from chargegrid.operators import reconcile as RC
 from chargegrid.operators import reports as RP
 from chargegrid.operators import reshape as R
+from chargegrid.operators import shared_prices as SP
 from chargegrid.operators import typed as TY
+from chargegrid.plans import editions as E
 from chargegrid.plans import loads as L
 from chargegrid.plans.corpus import CSV_GLOB, Corpus
 from chargegrid.schemas import CHARGE_COLUMNS, META_COLUMNS
@@ -216,16 +220,38 @@ def payer_plan_boundary(spark: SparkSession, tables_dir: str) -> DataFrame:
         return saved(c.load_charges(), run)
 
 
+def _files_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    files = _table(spark, tables_dir, "price_files").where(PF.name_matches(F.col("path"), CSV_GLOB))
+    return files.join(HO.one_file_per_content(files), "path", "left_semi")
+
+
 def hospital_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hospitals compared by their negotiated rates for each CPT code, from the raw files that the
     gate accepts. Copies of a file count once."""
-    files = _table(spark, tables_dir, "price_files").where(PF.name_matches(F.col("path"), CSV_GLOB))
-    files = files.join(HO.one_file_per_content(files), "path", "left_semi")
+    files = _files_once(spark, tables_dir)
     run = new_run_dir(spark, "hospital_price_comparison")
     with Corpus(spark, files, _prefixes(spark, tables_dir)) as c:
         return saved(HO.hospital_price_comparison(c.ingest_charges(keep_path=True), c.metadata()), run)
 
 
+def hospital_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How expensive each hospital is overall, allowing for the codes and payers it has rates for.
+    Copies of a file count once."""
+    rules, canon = _payer_dictionaries(spark, tables_dir)
+    run = new_run_dir(spark, "hospital_price_index")
+    rate = F.expr(decimal_text("standard_charge_negotiated_dollar")).alias("rate")
+    with Corpus(spark, _files_once(spark, tables_dir), _prefixes(spark, tables_dir)) as c:
+        charges = saved(c.ingest_charges(keep_path=True).select("path", "code", "payer_name", rate), f"{run}/rates")
+        return saved(PI.hospital_price_index(P.standardize_payers(charges, rules, canon), c.metadata()), f"{run}/index")
+
+
+def shared_price_lists(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of accepted files that publish largely the same prices."""
+    with corpus(spark, tables_dir, True) as c:
+        prices = saved(SP.file_prices(c.ingest_charges(keep_path=True)), new_run_dir(spark, "shared_price_lists"))
+    return SP.shared_price_lists(prices)
+
+
 def priced_cpt_codes_by_payer(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which priced CPT codes each payer and plan has in each file, from the raw files."""
     charges = corpus(spark, tables_dir, True).load_charges()
@@ -488,6 +514,11 @@ def hospital_directory(spark: SparkSession, tables_dir: str) -> DataFrame:
     return HO.hospital_directory(_meta(spark, tables_dir))
 
 
+def charges_with_hospital(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every loaded charge row with the hospital behind its file, where only one has that file."""
+    return HO.charges_with_hospital(_charges(spark, tables_dir), _meta(spark, tables_dir))
+
+
 def disambiguate_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RC.disambiguate_names(_table(spark, tables_dir, "price_files").select("path"))
 
@@ -585,6 +616,16 @@ def incremental_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return L.current_charges(spark, f"{run}/out").select(*CHARGE_COLUMNS)
 
 
+def current_charges(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Charges of each hospital's current price list, from the landing listing read as a stream. A
+    later run on one target reads only files that are new."""
+    target = target or new_run_dir(spark, "current_charges")
+    stream = ST.listing_stream(spark, tables_dir, "price_file[s].parquet")
+    ST.run_ingest(spark, stream, f"{target}/out", f"{target}/checkpoint", _prefixes(spark, tables_dir), load=E.ingest_editions)
+    current = saved(E.current_price_lists(spark, f"{target}/out"), new_run_dir(spark, "current_price_lists"))
+    return current.select(*CHARGE_COLUMNS, "path")
+
+
 def price_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit the negotiated-rate model on standardized charges and score every rate row."""
     from chargegrid.operators.model import price_prediction

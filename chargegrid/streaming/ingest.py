@@ -57,11 +57,11 @@ def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int | No
 
 
 def run_ingest(spark: SparkSession, stream: DataFrame, out_dir: str, checkpoint: str, prefixes: list[str],
-               available_now: bool = True, processing_time: str = "30 seconds"):
-    """Start the ingest stream. With ``available_now`` it drains what is there and stops;
+               available_now: bool = True, processing_time: str = "30 seconds", load=ingest):
+    """Start the ingest stream, which hands each batch of files to ``load``. With ``available_now`` it drains what is there and stops;
     otherwise it keeps watching at the given interval and the running query is returned."""
     writer = (
-        stream.writeStream.foreachBatch(lambda files, _: ingest(spark, files, out_dir, prefixes))
+        stream.writeStream.foreachBatch(lambda files, _: load(spark, files, out_dir, prefixes))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
