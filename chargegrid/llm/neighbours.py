@@ -24,7 +24,7 @@ RANGE_ROWS = 50_000  # aimed size of a range and of a piece; larger tables have
 REACH = 1 / 8  # share of a curve's ranges searched on either side of a query's own
 BLOCK_QUERIES = 50_000  # aimed number of queries that meet one range in one task
 SAMPLE_ROWS = 50_000  # vectors that the grid and the ranges are fitted on
-DIGITS = 12  # decimals of a score; vectors of one direction then tie, whatever their lengths
+DIGITS = 12  # decimals that rank a score; vectors of one direction then tie, whatever their lengths
 
 
 def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -110,8 +110,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """(query_id, rank, vec_id, score): the ``k`` nearest rows found for every query.
 
     Both tables have vec_id and embedding; a query's own row is no candidate. Rows are ranked
-    by cosine in double precision, rounded to 12 decimals, ties by smaller vec_id. Vectors that are NULL, zero, not
-    finite or of another length than most rows take no part. Of equal vectors only the k + 1
+    by cosine in double precision; those that agree in 12 decimals tie, and the smaller vec_id
+    comes first. Vectors that are NULL, zero, not finite or of another length than most rows take no part. Of equal vectors only the k + 1
     smallest ids can ever be returned, so only they are kept, which also keeps a very common
     vector from filling its range.
 
@@ -154,7 +154,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     asked = asked.withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int"))
 
     def best(found: pd.DataFrame) -> pd.DataFrame:
-        return found.sort_values(["query_id", "score", "vec_id"], ascending=[True, False, True]).groupby("query_id").head(k)
+        ranked = found.assign(rounded=found["score"].round(DIGITS)).sort_values(["query_id", "rounded", "vec_id"], ascending=[True, False, True])
+        return ranked.groupby("query_id").head(k).drop(columns="rounded")
 
     def search(stored_rows: pd.DataFrame, asked_rows: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -169,7 +170,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
                 def scored(q: np.ndarray, c: np.ndarray) -> pd.DataFrame:
                     exact = np.einsum("ij,ij->i", mine[q], there[c]) / (sizes[q] * lengths[c])
-                    return pd.DataFrame({"query_id": own[q], "vec_id": ids[c], "score": exact.round(DIGITS)})[own[q] != ids[c]]
+                    return pd.DataFrame({"query_id": own[q], "vec_id": ids[c], "score": exact})[own[q] != ids[c]]
 
                 rough = _unit(mine) @ unit.T
                 rough[own[:, None] == ids[None, :]] = -np.inf
@@ -188,5 +189,5 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     windows = stored.groupBy("curve", "piece", "block").cogroup(asked.groupBy("curve", "piece", "block"))
     merged = windows.applyInPandas(search, "query_id long, vec_id long, score double").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", DIGITS)), "vec_id")
     return merged.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -1,12 +1,14 @@
 """Document fingerprints that subtract: invertible Bloom lookup sketches of text pieces.
 
-A text is cut into pieces (lines, long ones every 160 characters; the first line also after 8
-and 32, so that a short text whose end changes keeps a piece) and each piece's digest is put
+A text is cut into pieces after words whose own hash says so, so words put in or taken out anywhere
+change only the pieces around them. Cuts are frequent at the start and rarer further on: short
+texts have several pieces, and long ones not too many. Each piece's digest is put
 into three cells of a small table; a cell keeps a count and the XOR of its digests and of
 their check values. Subtracting the sketches of two versions cancels the pieces they share.
 A cell left with a single digest gives that digest away; taking it out of its other cells
 uncovers more, until the sketch is empty and every differing piece is known. When this
-gets stuck, too many pieces differ for the sketch, and a larger one is tried.
+gets stuck, too many pieces differ for the sketch, and a larger one is tried. A sample of the
+digests tells which size to begin with.
 """
 
 from __future__ import annotations
@@ -14,7 +16,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-PIECE = r"\A[^\n]{1,8}\n?|(?<=\A[^\n]{8})[^\n]{1,24}\n?|[^\n]{1,160}\n?|\n"
+# A word with the space after it; longer runs without a space are cut up.
+WORD = r"\S{1,64}\s*|\s+"
+# (words, one in how many ends a piece): every one of the first 4, a quarter up to the 32nd, then fewer.
+CUTS = [(4, 1), (32, 4)]
+LATER_CUTS = 16
 BASE_WIDTH = 8  # cells in each of the three parts of a fingerprint
 GROWTH = 4
 MAX_GROWTHS = 10
@@ -30,8 +36,27 @@ def _let(value: Column, body) -> Column:
 
 def piece_digests(text: Column) -> Column:
     """Distinct 64-bit digests of a text's pieces; NULL counts as empty."""
-    pieces = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0))
-    return F.array_distinct(F.transform(pieces, lambda p: F.xxhash64(p)))
+
+    def end(word: Column, i: Column) -> Column:
+        one_in = F.lit(LATER_CUTS)
+        for words, rate in reversed(CUTS):
+            one_in = F.when(i < words, rate).otherwise(one_in)
+        return F.when(F.pmod(F.xxhash64(word), one_in) == 0, i + 1)
+
+    def digests(words: Column) -> Column:
+        ends = F.filter(F.transform(words, end), lambda e: e.isNotNull())
+        ends = F.filter(F.array_distinct(F.concat(ends, F.array(F.size(words)))), lambda e: e > 0)
+
+        def digest(ends: Column) -> Column:
+            def piece(e: Column, k: Column) -> Column:
+                start = F.coalesce(F.get(ends, k - 1), F.lit(0))
+                return F.xxhash64(F.slice(words, start + 1, e - start))
+
+            return F.transform(ends, piece)
+
+        return _let(ends, digest)
+
+    return F.array_distinct(_let(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0)), digests))
 
 
 def _check(digest: Column) -> Column:
@@ -115,11 +140,20 @@ def _peeled(cells: Column, width: Column) -> Column:
     return _let(end, lambda s: F.when(F.size(s["cells"]) == 0, F.struct(s["only_left"].alias("only_left"), s["only_right"].alias("only_right"))))
 
 
+def _first_growth(left: Column, right: Column) -> Column:
+    """How often a fingerprint-sized sketch must grow to hold the difference, by an eighth of the digests."""
+    a, b = (F.filter(side, lambda d: F.pmod(d, F.lit(8)) == 0) for side in (left, right))
+    differing = F.greatest(8 * (F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))), F.abs(F.size(left) - F.size(right)), F.lit(1))
+    # Three parts of 0.45 cells for each digest can be decoded.
+    return F.ceil(F.log(float(GROWTH), differing * 0.45 / BASE_WIDTH))
+
+
 def differing_pieces(left: Column, right: Column) -> Column:
     """Digests found on one side only, from the difference of two sketches.
 
-    Sketches start at fingerprint size and grow fourfold, with new cell choices, while they
-    cannot be decoded; a size is only computed when the one before it failed.
+    Sketches start at the size that a sample of the digests calls for and grow fourfold, with new
+    cell choices, while they cannot be decoded; a size is only computed when the one before
+    it failed.
     """
 
     def attempt(found: Column, growth: Column) -> Column:
@@ -127,7 +161,11 @@ def differing_pieces(left: Column, right: Column) -> Column:
         cells = _let(width, lambda w: _peeled(_summed(F.concat(_entries(left, 1, w), _entries(right, -1, w))), w))
         return F.coalesce(found, cells)
 
-    return F.aggregate(F.sequence(F.lit(0), F.lit(MAX_GROWTHS)), F.lit(None).cast(_FOUND), attempt)
+    def grown(first: Column) -> Column:
+        sizes = F.sequence(F.least(F.greatest(first, F.lit(0)), F.lit(MAX_GROWTHS)).cast("int"), F.lit(MAX_GROWTHS))
+        return F.aggregate(sizes, F.lit(None).cast(_FOUND), attempt)
+
+    return _let(_first_growth(left, right), grown)
 
 
 def likeness(left: Column, right: Column, difference: Column) -> Column:

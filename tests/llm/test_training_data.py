@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -48,12 +49,31 @@ def test_mix_meets_its_targets(spark, docs):
     assert mixing.mix_sources(docs.limit(0), mixing.repeating_weights(docs)).count() == 0
 
 
+def _pieces(text):
+    """A text's pieces, word by word."""
+    out, piece = set(), []
+    for i, word in enumerate(re.findall(sketches.WORD, text or "")):
+        piece.append(word)
+        one_in = next((rate for words, rate in sketches.CUTS if i < words), sketches.LATER_CUTS)
+        if xxhash.xxh64_intdigest(word.encode(), 42) % one_in == 0:
+            out.add(tuple(piece))
+            piece = []
+    return out | ({tuple(piece)} if piece else set())
+
+
+def test_a_word_put_in_changes_little(spark):
+    words = [f"word{random.Random(i).random()}" for i in range(600)]
+    texts = [" ".join([*words[:i], "new", *words[i:]]) for i in (0, 5, 300, 600)] + [" ".join(words[:200] + words[201:])]
+    out = sketches.compare_versions(spark.createDataFrame([(" ".join(words), t) for t in texts], "old string, new string"), "old", "new")
+    assert all(r["likeness"] > 0.8 for r in out.collect())
+
+
 def test_sketches_recover_what_differs(spark):
     texts = ["\n".join(f"line {random.Random(n + k).random()}" for k in range(n)) for n in (0, 1, 5, 60, 700)]
     pairs = [(a, b) for a in texts for b in (*texts, a + "\nmore", None)]
     out = sketches.compare_versions(spark.createDataFrame(pairs, "old string, new string"), "old", "new")
     for r in out.select("pair.old", "pair.new", F.size("only_old"), F.size("only_new"), "likeness", "fingerprint_old", "fingerprint_new").collect():
-        a, b = (set(re.findall(sketches.PIECE, x or "")) for x in r[:2])
+        a, b = (_pieces(x) for x in r[:2])
         assert (r[2], r[3]) == (len(a - b), len(b - a))
         assert r[4] == pytest.approx(2 * len(a & b) / (len(a) + len(b)) if a or b else 1)
         assert (r[5] == r[6]) == ((r[0] or "") == (r[1] or ""))
@@ -140,7 +160,9 @@ def test_short_texts_with_another_end_are_alike(spark):
     pairs = [(text[:n], text[: n * 3 // 4] + "#" * (n - n * 3 // 4)) for n in (12, 40, 74)] + [(text, "Unlike it in every word.")]
     out = sketches.compare_versions(spark.createDataFrame(pairs, "old string, new string"), "old", "new")
     likeness = {tuple(r["pair"]): r["likeness"] for r in out.select("pair", "likeness").collect()}
-    assert [likeness[p] for p in pairs] == pytest.approx([1 / 2, 1 / 3, 2 / 3, 0])
+    shared = [2 * len(_pieces(a) & _pieces(b)) / (len(_pieces(a)) + len(_pieces(b))) for a, b in pairs]
+    assert [likeness[p] for p in pairs] == pytest.approx(shared)
+    assert min(shared[:3]) >= 1 / 3 and shared[3] == 0
 
 
 @pytest.mark.parametrize("rows_in_a_range, queries_in_a_block", [(50_000, 50_000), (12, 5)])
