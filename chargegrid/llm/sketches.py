@@ -24,6 +24,7 @@ LATER_CUTS = 16
 BASE_WIDTH = 8  # cells in each of the three parts of a fingerprint
 GROWTH = 4
 MAX_GROWTHS = 10
+CELLS_A_DIGEST = 4  # cells in each part that a subtracted sketch starts with, for each differing digest
 PEEL_ROUNDS = 40
 _CELL = "struct<cell:bigint,n:int,digest:bigint,check:bigint>"
 _FOUND = "struct<only_left:array<bigint>,only_right:array<bigint>>"
@@ -144,8 +145,8 @@ def _first_growth(left: Column, right: Column) -> Column:
     """How often a fingerprint-sized sketch must grow to hold the difference, by an eighth of the digests."""
     a, b = (F.filter(side, lambda d: F.pmod(d, F.lit(8)) == 0) for side in (left, right))
     differing = F.greatest(8 * (F.size(F.array_except(a, b)) + F.size(F.array_except(b, a))), F.abs(F.size(left) - F.size(right)), F.lit(1))
-    # Three parts of 0.45 cells for each digest can be decoded.
-    return F.ceil(F.log(float(GROWTH), differing * 0.45 / BASE_WIDTH))
+    # Empty cells cost nothing here, and with this many most digests come out in the first round.
+    return F.ceil(F.log(float(GROWTH), differing * CELLS_A_DIGEST / BASE_WIDTH))
 
 
 def differing_pieces(left: Column, right: Column) -> Column:
