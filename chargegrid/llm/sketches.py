@@ -70,12 +70,12 @@ def _entries(digests: Column, n: int, width: Column) -> Column:
     def cells(d: Column) -> Column:
         def placed(h: Column) -> Column:
             return F.array(*[
-                F.struct((F.pmod(F.shiftrightunsigned(h, 21 * part), width) + width * part).alias("cell"),
-                         F.lit(n).alias("n"), d.alias("digest"), _check(d).alias("check"))
+                F.struct((F.pmod(F.shiftrightunsigned(h["place"], 21 * part), width) + width * part).alias("cell"),
+                         F.lit(n).alias("n"), d.alias("digest"), h["check"].alias("check"))
                 for part in range(3)
             ])
 
-        return _let(F.xxhash64(width, d), placed)
+        return _let(F.struct(F.xxhash64(width, d).alias("place"), _check(d).alias("check")), placed)
 
     return F.flatten(F.transform(digests, cells))
 
@@ -172,7 +172,8 @@ def differing_pieces(left: Column, right: Column) -> Column:
 def likeness(left: Column, right: Column, difference: Column) -> Column:
     """Share of pieces in both versions, from 0 (none) to 1 (all, or both without pieces)."""
     total = F.size(left) + F.size(right)
-    differing = F.size(difference["only_left"]) + F.size(difference["only_right"])
+    # Bound once: an expression named twice in a branch would be computed twice.
+    differing = _let(difference, lambda d: F.size(d["only_left"]) + F.size(d["only_right"]))
     return F.when(total == 0, 1.0).otherwise((total - differing) / total)
 
 
