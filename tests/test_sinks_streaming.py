@@ -4,6 +4,7 @@ import os
 import tempfile
 from collections import Counter
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from conftest import make_files
@@ -67,6 +68,17 @@ def test_write_partitioned_replaces_only_touched_partitions(spark):
     assert got == [("a", 3), ("b", 2)]
 
 
+def test_write_partitioned_gathers_and_sorts_each_partition(spark):
+    out = os.path.join(_scratch(), "t")
+    df = spark.range(0, 400, 1, 8).selectExpr("CAST(id % 5 AS STRING) AS k", "400 - id AS v")
+    S.write_partitioned(df, out, ["k"], order_by=("v",))
+    for k in range(5):
+        parts = [f for f in os.listdir(os.path.join(out, f"k={k}")) if f.endswith(".parquet")]
+        assert len(parts) == 1
+        values = pq.read_table(os.path.join(out, f"k={k}", parts[0]), partitioning=None)["v"].to_pylist()
+        assert values == sorted(values) and len(values) == 80
+
+
 def test_landing_folder_listing_loads_like_the_table(spark):
     folder = os.path.join(_scratch(), "landing", "FL")
     os.makedirs(folder)
