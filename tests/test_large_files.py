@@ -1,7 +1,9 @@
 """Files parsed in blocks give the rows that they give when parsed whole."""
 
 import random
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from conftest import make_files
@@ -36,3 +38,16 @@ def test_only_large_files_are_cut(spark):
     want = {(r["path"], r["record_no"], tuple(r["cells"])) for r in PF.scan_csv(files).collect()}
     for size in (len(WIDE), 10**6):
         assert {(r["path"], r["record_no"], tuple(r["cells"])) for r in PF.positional(LF.all_records(files, size)).collect()} == want
+
+
+def test_parser_holds_one_file_at_a_time():
+    size = 1 << 20
+    files = [{"path": f"/l/{n}.csv", "content": b"a,b\n" * (size // 4), "encoding": "utf-8", "has_bom": False, "delimiter": ","} for n in range(30)]
+    batch = pa.RecordBatch.from_pylist(files)
+    files.clear()
+    tracemalloc.start()
+    records = sum(len(b) for b in PF._parse_batches([batch], 3, None))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert records == 30 * 4  # each file's dialect and three records
+    assert peak < 8 * size
