@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chargegrid.operators.components import connected_components
-from chargegrid.session import materialize, new_run_dir, remove_run_dir, saved
+from chargegrid.session import materialize, new_run_dir, release_shuffles, remove_run_dir, saved
 
 SHINGLE_WORDS = 5
 PERCENT = 80  # least similarity: intersection to union
@@ -245,10 +245,14 @@ def similar_set_links(docs: DataFrame, sets: DataFrame, shingle_words: int = SHI
     rows = _signature_rows(docs, shingle_words, percent).withColumns({"a": F.min("short_key").over(same), "b": F.max("short_key").over(same)})
     members = rows.where("a < b").select("signature", "short_key").distinct()
     members = materialize(members.join(sets.select("short_key", "set_id"), "short_key").select("signature", "set_id"))
+    release_shuffles(docs.sparkSession)
     folder = new_run_dir(docs.sparkSession, "working")
     asked = sets.join(members.select("set_id").distinct(), "set_id", "left_semi")
     texts = docs.select(_row_key(), "text").join(asked, "row_key")
-    texts = saved(texts.groupBy("set_id").agg(F.first("text").alias("text"), F.first("n_shingles").alias("n_shingles")), folder)
+    # Repeated rows lie together after the join by row_key, so that grouping them moves no text.
+    texts = texts.groupBy("row_key", "set_id").agg(F.first("text").alias("text"), F.first("n_shingles").alias("n_shingles"))
+    texts = saved(texts.drop("row_key"), folder)
+    release_shuffles(docs.sparkSession)
     test = _similar_texts(shingle_words, percent)
 
     def compared(pairs: DataFrame) -> DataFrame:
@@ -260,6 +264,7 @@ def similar_set_links(docs: DataFrame, sets: DataFrame, shingle_words: int = SHI
     for turn in range(ROUNDS):
         found = compared(_likely_partners(_grouped(members, links), turn))
         links = found if links is None else links.unionByName(found)
+        release_shuffles(docs.sparkSession)
     left = _grouped(members, links)
     sketches = texts.join(left.select("set_id").distinct(), "set_id", "left_semi").select(
         "set_id", "n_shingles", _sketch_of(shingle_words)("text").alias("sketch"))

@@ -4,7 +4,9 @@ import hashlib
 import itertools
 import random
 import re
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -57,6 +59,30 @@ def test_join_links_what_all_pairs_link(spark):
     assert jaccard.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_join_frees_the_disk_of_finished_steps(spark, monkeypatch):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    partners, left = jaccard._likely_partners, []
+
+    def shuffles():
+        return {int(f.name.split("_")[1]) for d in folders for f in Path(d.getPath()).rglob("shuffle_*.index")}
+
+    def counted(members, turn):
+        for _ in range(40):  # Spark deletes in the background
+            held = len(shuffles() - before)
+            if not held:
+                break
+            time.sleep(0.25)
+        left.append(held)
+        return partners(members, turn)
+
+    docs = spark.createDataFrame([(n, " ".join(f"w{n % 20}-{k}" for k in range(60 + n // 20))) for n in range(60)], "doc_id long, text string")
+    monkeypatch.setattr(jaccard, "_likely_partners", counted)
+    monkeypatch.setattr(jaccard, "ROUNDS", 1)
+    before = shuffles()
+    found = jaccard.similar_documents(docs).select("component_id").distinct().count()
+    assert found == 20 and left == [0]
+
+
 def test_similar_sets_share_a_signature():
     rng, ends = np.random.default_rng(2), jaccard.band_ends()
     for size in [*range(1, 80), 200, 1000] * 6:
